@@ -1,0 +1,166 @@
+"""Periodic-box geometry as Spark column expressions.
+
+A frame's box is three row vectors a, b, c (``box`` holds them as 9 values).
+Fractional coordinates use the reciprocal vectors g_k with r = sum s_k e_k and
+s_k = r . g_k. The minimum image of a displacement is found by rounding its
+fractional coordinates and then testing the 27 neighbouring lattice shifts,
+which gives the shortest lattice translate for reduced triclinic boxes
+(rhombic dodecahedra included) as well as for rectangular ones.
+
+Everything stays in JVM expressions, so whole-stage code generation covers it.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BOX = ["ax", "ay", "az", "bx", "by", "bz", "cx", "cy", "cz"]
+RECIP = ["g0x", "g0y", "g0z", "g1x", "g1y", "g1z", "g2x", "g2y", "g2z"]
+GEOMETRY = BOX + RECIP
+
+_SHIFTS = list(itertools.product((-1, 0, 1), repeat=3))
+
+
+def _c(name: str, prefix: str = "") -> Column:
+    return F.col(prefix + name)
+
+
+def box_geometry(frames: DataFrame) -> DataFrame:
+    """Expand ``box`` into its 9 components and the 9 reciprocal-vector components."""
+    b = F.col("box")
+    f = frames.select("*", *[b[i].alias(n) for i, n in enumerate(BOX)])
+    ax, ay, az, bx, by, bz, cx, cy, cz = (F.col(n) for n in BOX)
+    # b x c, c x a, a x b
+    bc = (by * cz - bz * cy, bz * cx - bx * cz, bx * cy - by * cx)
+    ca = (cy * az - cz * ay, cz * ax - cx * az, cx * ay - cy * ax)
+    ab = (ay * bz - az * by, az * bx - ax * bz, ax * by - ay * bx)
+    vol = ax * bc[0] + ay * bc[1] + az * bc[2]
+    recip = [v / vol for v in (*bc, *ca, *ab)]
+    return f.select("*", *[r.alias(n) for r, n in zip(recip, RECIP)])
+
+
+def fractional(x: Column, y: Column, z: Column, k: int, prefix: str = "") -> Column:
+    """Fractional coordinate ``k`` (0, 1, 2) of a Cartesian vector."""
+    return x * _c(f"g{k}x", prefix) + y * _c(f"g{k}y", prefix) + z * _c(f"g{k}z", prefix)
+
+
+def _lattice(n0: Column, n1: Column, n2: Column, axis: str, prefix: str = "") -> Column:
+    return n0 * _c("a" + axis, prefix) + n1 * _c("b" + axis, prefix) + n2 * _c("c" + axis, prefix)
+
+
+def is_rectangular(prefix: str = "") -> Column:
+    """True when the box vectors lie along the axes (all off-diagonal components zero)."""
+    cond = F.lit(True)
+    for n in ("ay", "az", "bx", "bz", "cx", "cy"):
+        cond = cond & (_c(n, prefix) == 0.0)
+    return cond
+
+
+def image_lower_bound(dx: Column, dy: Column, dz: Column, prefix: str = "") -> Column:
+    """A cheap lower bound on the minimum-image length of (dx, dy, dz).
+
+    Every image has fractional coordinate s_k + n along axis k, and lattice
+    planes of that axis lie 1 / |g_k| apart, so no image is shorter than
+    ``max_k |s_k - rint(s_k)| / |g_k|``. For rectangular boxes this is the
+    largest per-axis minimum-image component.
+    """
+    parts = []
+    for k in range(3):
+        sk = fractional(dx, dy, dz, k, prefix)
+        g = F.sqrt(_c(f"g{k}x", prefix) ** 2 + _c(f"g{k}y", prefix) ** 2 + _c(f"g{k}z", prefix) ** 2)
+        parts.append(F.abs(sk - F.rint(sk)) / g)
+    return F.greatest(*parts)
+
+
+def with_nearest_image(
+    df: DataFrame, dx: Column, dy: Column, dz: Column, out: str, prefix: str = "", barrier: bool = True
+) -> DataFrame:
+    """Add the shortest lattice translate of (dx, dy, dz).
+
+    Adds ``<out>_x, <out>_y, <out>_z`` (the vector), ``<out>_d2`` (its squared
+    length) and ``<out>_n0, _n1, _n2`` (the integer box-vector shift applied).
+    Rounding the fractional coordinates is exact for rectangular boxes; other
+    boxes then take the shortest of the 27 neighbouring shifts, picked from one
+    array of squared lengths that only those rows evaluate.
+
+    With ``barrier`` (the default) the result passes :func:`materialize`, so a
+    later filter on these columns is not inlined below it. Leave it off only
+    when no filter or join condition uses the new columns.
+    """
+    t = f"_{out}"
+    df = df.withColumn(t + "dx", dx).withColumn(t + "dy", dy).withColumn(t + "dz", dz)
+    ddx, ddy, ddz = F.col(t + "dx"), F.col(t + "dy"), F.col(t + "dz")
+    df = df.select(
+        "*", *[(-F.rint(fractional(ddx, ddy, ddz, k, prefix))).alias(t + f"r{k}") for k in range(3)]
+    )
+    r0, r1, r2 = F.col(t + "r0"), F.col(t + "r1"), F.col(t + "r2")
+    df = df.select(
+        "*",
+        *[(d + _lattice(r0, r1, r2, axis, prefix)).alias(t + "0" + axis) for axis, d in (("x", ddx), ("y", ddy), ("z", ddz))],
+    )
+    base = {axis: F.col(t + "0" + axis) for axis in ("x", "y", "z")}
+
+    def comp(axis: str, m: tuple[int, int, int]) -> Column:
+        v = base[axis]
+        for mk, e in zip(m, ("a", "b", "c")):
+            if mk:
+                v = v + F.lit(float(mk)) * _c(e + axis, prefix)
+        return v
+
+    lengths = F.array(*[F.pow(comp("x", m), 2) + F.pow(comp("y", m), 2) + F.pow(comp("z", m), 2) for m in _SHIFTS])
+    centre = _SHIFTS.index((0, 0, 0))
+    k = F.when(is_rectangular(prefix), F.lit(centre)).otherwise(
+        F.array_position(lengths, F.array_min(lengths)) - 1
+    ).cast("int")
+    df = df.withColumn(t + "k", k)
+    kk = F.col(t + "k")
+    df = df.select(
+        "*",
+        (F.floor(kk / 9) - 1).cast("double").alias(t + "m0"),
+        (F.floor(kk / 3) % 3 - 1).cast("double").alias(t + "m1"),
+        (kk % 3 - 1).cast("double").alias(t + "m2"),
+    )
+    mm = (F.col(t + "m0"), F.col(t + "m1"), F.col(t + "m2"))
+    df = df.select(
+        "*", *[(base[axis] + _lattice(*mm, axis, prefix)).alias(f"{out}_{axis}") for axis in ("x", "y", "z")]
+    )
+    vx, vy, vz = F.col(f"{out}_x"), F.col(f"{out}_y"), F.col(f"{out}_z")
+    df = df.select(
+        "*",
+        (vx * vx + vy * vy + vz * vz).alias(f"{out}_d2"),
+        (r0 + mm[0]).alias(f"{out}_n0"),
+        (r1 + mm[1]).alias(f"{out}_n1"),
+        (r2 + mm[2]).alias(f"{out}_n2"),
+    )
+    temps = [t + s for s in ("dx", "dy", "dz", "r0", "r1", "r2", "0x", "0y", "0z", "k", "m0", "m1", "m2")]
+    df = df.drop(*temps)
+    return materialize(df) if barrier else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Pass every column through a one-row generator.
+
+    A filter on these columns then stays above this point instead of being
+    pushed into an earlier join condition, where it would inline (and repeat)
+    the image-search expressions and outgrow the code generator's method size.
+    Use it on narrow, already-pruned rows: it costs one struct per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def cell_counts(cutoff: float, prefix: str = "") -> list[Column]:
+    """Cells per box axis so that each cell is at least ``cutoff`` wide between lattice planes."""
+    out = []
+    for k in range(3):
+        g = F.sqrt(_c(f"g{k}x", prefix) ** 2 + _c(f"g{k}y", prefix) ** 2 + _c(f"g{k}z", prefix) ** 2)
+        out.append(F.greatest(F.lit(1), F.floor(F.lit(1.0) / (g * F.lit(cutoff)))).cast("int"))
+    return out
+
+
+def cell_index(x: Column, y: Column, z: Column, k: int, n: Column, prefix: str = "") -> Column:
+    """Periodic cell index along box axis ``k`` with ``n`` cells."""
+    s = fractional(x, y, z, k, prefix)
+    return F.pmod(F.floor(s * n).cast("int"), n)

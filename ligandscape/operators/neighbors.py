@@ -1,0 +1,113 @@
+"""Distance search between two atom sets of every frame under periodic boundaries.
+
+Spark has no spatial join, so the search is an equi-join on grid cells:
+
+1. Per frame, a sphere (an anchor atom of set A and the largest minimum-image
+   distance of A's atoms from it) bounds set A. Set B is joined with this
+   one-row-per-frame table and cut to atoms whose image distance to the anchor
+   can be within ``radius + cutoff`` (a cheap exact lower bound decides), which
+   by the triangle inequality keeps every possible partner. For a
+   ligand against a protein this removes most protein atoms before the second shuffle.
+2. Both sets are binned into periodic cells at least ``cutoff`` wide in
+   fractional coordinates. Set A is copied to its (up to) 27 neighbouring cells,
+   and the sets are joined on ``(system, frame, cell)``.
+3. Candidate pairs are kept when their exact minimum-image distance is within ``cutoff``.
+
+No pair is ever formed across frames, and no frame's atoms are collected into
+one group: the work is spread over frames and cells.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ligandscape.functions.pbc import (
+    GEOMETRY,
+    box_geometry,
+    cell_counts,
+    cell_index,
+    image_lower_bound,
+    with_nearest_image,
+)
+
+FRAME = ["target", "hit", "frame"]
+
+
+def frame_geometry(frames: DataFrame) -> DataFrame:
+    """One row per (system, frame): time, box vectors and reciprocal vectors."""
+    return box_geometry(frames.dropDuplicates(FRAME)).select(*FRAME, "time_ps", *GEOMETRY)
+
+
+def _bounding_spheres(a: DataFrame, geom: DataFrame) -> DataFrame:
+    anchor = a.groupBy(*FRAME).agg(
+        F.min_by(F.struct("x", "y", "z"), "atom_id").alias("_p")
+    ).select(*FRAME, F.col("_p.x").alias("px"), F.col("_p.y").alias("py"), F.col("_p.z").alias("pz"))
+    with_box = a.join(anchor, FRAME).join(geom, FRAME)
+    with_box = with_nearest_image(
+        with_box, F.col("x") - F.col("px"), F.col("y") - F.col("py"), F.col("z") - F.col("pz"), "ra"
+    )
+    radius = with_box.groupBy(*FRAME).agg(F.max("ra_d2").alias("_r2"))
+    return anchor.join(radius, FRAME).join(geom, FRAME).withColumn("radius", F.sqrt("_r2")).drop("_r2")
+
+
+def neighbor_pairs(
+    a: DataFrame,
+    b: DataFrame,
+    geom: DataFrame,
+    cutoff: float,
+    a_cols: tuple[str, ...] = (),
+    b_cols: tuple[str, ...] = (),
+) -> DataFrame:
+    """Pairs of an A atom and a B atom of the same frame within ``cutoff`` (minimum image).
+
+    ``a`` and ``b`` hold ``target, hit, frame, atom_id, x, y, z`` without
+    repeats (plus any ``a_cols`` / ``b_cols`` to carry along). Returns
+    ``target, hit, frame, atom_a, atom_b``, the carried columns, both
+    positions (``xa..za``, ``xb..zb``), the minimum-image vector ``vx, vy, vz``
+    from A to B and ``distance``. An atom
+    present in both sets is not paired with itself.
+    """
+    spheres = _bounding_spheres(a.select(*FRAME, "atom_id", "x", "y", "z"), geom)
+    reach = F.col("radius") + F.lit(cutoff)
+    near = b.join(spheres, FRAME).filter(
+        image_lower_bound(F.col("x") - F.col("px"), F.col("y") - F.col("py"), F.col("z") - F.col("pz")) <= reach
+    )
+    n = cell_counts(cutoff)
+    near = near.select(
+        *FRAME, F.col("atom_id").alias("atom_b"), *b_cols,
+        F.col("x").alias("bx_"), F.col("y").alias("by_"), F.col("z").alias("bz_"),
+        *[cell_index(F.col("x"), F.col("y"), F.col("z"), k, n[k]).alias(f"k{k}") for k in range(3)],
+    )
+    ag = a.join(geom, FRAME).select(
+        *FRAME, "atom_id", *a_cols, "x", "y", "z",
+        *[cell_index(F.col("x"), F.col("y"), F.col("z"), k, n[k]).alias(f"c{k}") for k in range(3)],
+        *[n[k].alias(f"n{k}") for k in range(3)],
+    )
+    shifts = [
+        F.struct(*[F.pmod(F.col(f"c{k}") + m[k], F.col(f"n{k}")).alias(f"k{k}") for k in range(3)])
+        for m in itertools.product((-1, 0, 1), repeat=3)
+    ]
+    ag = ag.select(
+        *FRAME, F.col("atom_id").alias("atom_a"), *a_cols, "x", "y", "z",
+        F.explode(F.array_distinct(F.array(*shifts))).alias("_cell"),
+    ).select("*", "_cell.k0", "_cell.k1", "_cell.k2").drop("_cell")
+    # Both sides grow with the trajectory, so this is always a shuffled sort-merge join;
+    # file-size estimates of compressed coordinates must not turn it into a broadcast.
+    pairs = ag.hint("merge").join(near, [*FRAME, "k0", "k1", "k2"]).filter(F.col("atom_a") != F.col("atom_b"))
+    pairs = pairs.drop("k0", "k1", "k2").join(geom.select(*FRAME, *GEOMETRY), FRAME)
+    pairs = pairs.filter(
+        image_lower_bound(F.col("bx_") - F.col("x"), F.col("by_") - F.col("y"), F.col("bz_") - F.col("z")) <= cutoff
+    )
+    pairs = with_nearest_image(
+        pairs, F.col("bx_") - F.col("x"), F.col("by_") - F.col("y"), F.col("bz_") - F.col("z"), "v"
+    ).filter(F.col("v_d2") <= cutoff * cutoff)
+    return pairs.select(
+        *FRAME, "atom_a", "atom_b", *a_cols, *b_cols,
+        F.col("x").alias("xa"), F.col("y").alias("ya"), F.col("z").alias("za"),
+        F.col("bx_").alias("xb"), F.col("by_").alias("yb"), F.col("bz_").alias("zb"),
+        F.col("v_x").alias("vx"), F.col("v_y").alias("vy"), F.col("v_z").alias("vz"),
+        F.sqrt("v_d2").alias("distance"),
+    )

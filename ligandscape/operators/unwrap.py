@@ -1,0 +1,65 @@
+"""Make molecules whole across periodic boundaries and put them in the central image.
+
+Taking a molecule's atoms in ``atom_id`` order, each atom is moved by the box
+vector combination that puts it nearest the already placed previous atom.
+That shift equals the running sum of the integer minimum-image shifts of the
+consecutive raw displacements, so one ordered window per (system, frame,
+molecule) does the whole pass, and integer sums keep it exact. The compact
+step then moves each whole molecule so that its mass-weighted centre lies
+nearest the box centre (a + b + c) / 2.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ligandscape.functions.pbc import GEOMETRY, with_nearest_image
+
+FRAME = ["target", "hit", "frame"]
+SYS = ["target", "hit"]
+
+
+def _apply_shift(n0: str, n1: str, n2: str) -> list:
+    return [
+        (F.col(c) + F.col(n0) * F.col("a" + c) + F.col(n1) * F.col("b" + c) + F.col(n2) * F.col("c" + c)).alias(c)
+        for c in ("x", "y", "z")
+    ]
+
+
+def unwrap_molecules(
+    rows: DataFrame,
+    atoms: DataFrame,
+    geom: DataFrame,
+    compact: bool = True,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Whole (and, with ``compact``, centred) coordinates of ``rows``.
+
+    ``rows`` are trajectory rows without repeats; only the atoms present are
+    placed. Returns ``target, hit, frame, atom_id, x, y, z`` plus ``mass`` and
+    any ``keep`` columns of ``rows``.
+    """
+    info = atoms.dropDuplicates([*SYS, "atom_id"]).select(*SYS, "atom_id", "mol_id", "mass")
+    r = rows.join(info, [*SYS, "atom_id"]).join(geom.select(*FRAME, *GEOMETRY), FRAME)
+    w = Window.partitionBy(*FRAME, "mol_id").orderBy("atom_id")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    r = r.withColumn("_px", F.lag("x").over(w)).withColumn("_py", F.lag("y").over(w)).withColumn(
+        "_pz", F.lag("z").over(w)
+    )
+    r = with_nearest_image(
+        r, F.col("x") - F.col("_px"), F.col("y") - F.col("_py"), F.col("z") - F.col("_pz"), "u", barrier=False
+    )
+    for k in range(3):
+        r = r.withColumn(f"_k{k}", F.sum(F.coalesce(F.col(f"u_n{k}"), F.lit(0.0))).over(run))
+    r = r.select(*FRAME, "atom_id", "mol_id", "mass", *keep, *GEOMETRY, *_apply_shift("_k0", "_k1", "_k2"))
+    if compact:
+        whole = Window.partitionBy(*FRAME, "mol_id")
+        msum = F.sum("mass").over(whole)
+        com = {c: F.sum(F.col("mass") * F.col(c)).over(whole) / msum for c in ("x", "y", "z")}
+        centre = {c: (F.col("a" + c) + F.col("b" + c) + F.col("c" + c)) / 2.0 for c in ("x", "y", "z")}
+        r = with_nearest_image(
+            r, com["x"] - centre["x"], com["y"] - centre["y"], com["z"] - centre["z"], "m", barrier=False
+        )
+        r = r.select(*FRAME, "atom_id", "mol_id", "mass", *keep, *GEOMETRY, *_apply_shift("m_n0", "m_n1", "m_n2"))
+    return r.select(*FRAME, "atom_id", "x", "y", "z", "mass", *keep)

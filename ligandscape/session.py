@@ -7,7 +7,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "ligandscape") -> SparkSession:
+def build_session(
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    app: str = "ligandscape",
+    driver_memory: str | None = None,
+) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster leave ``master`` and ``shuffle_partitions`` unset and size them
@@ -24,6 +29,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     )
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -47,3 +54,34 @@ def work_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="ligandscape-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors, once per Spark application.
+
+    Operators that run Python on executors (pandas UDFs, ``applyInPandas``)
+    call this. When the package is already installed on the cluster nothing is
+    needed, but a zip of it added with ``addPyFile`` works everywhere, the same
+    way ``--py-files`` does.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="ligandscape-pkg-")
+    archive = os.path.join(out_dir, "ligandscape.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ligandscape.functions.labels import basename, strip
 from ligandscape.functions.numbers import is_number, to_number
 
-_TOKENS = F.lit(r"\S+")
+_TOKEN_PATTERN = r"\S+"
 
 
 def text_lines(docs: DataFrame, keep_cr: bool = False) -> DataFrame:
@@ -41,7 +41,7 @@ def _running(*order: str):
 
 
 def _tokens(line: Column) -> Column:
-    return F.regexp_extract_all(line, _TOKENS, 0)
+    return F.regexp_extract_all(line, F.lit(_TOKEN_PATTERN), 0)
 
 
 def read_xvg(docs: DataFrame) -> DataFrame:
