@@ -91,52 +91,53 @@ def with_nearest_image(
     when no filter or join condition uses the new columns.
     """
     t = f"_{out}"
-    df = df.withColumn(t + "dx", dx).withColumn(t + "dy", dy).withColumn(t + "dz", dz)
-    ddx, ddy, ddz = F.col(t + "dx"), F.col(t + "dy"), F.col(t + "dz")
-    df = df.select(
-        "*", *[(-F.rint(fractional(ddx, ddy, ddz, k, prefix))).alias(t + f"r{k}") for k in range(3)]
-    )
-    r0, r1, r2 = F.col(t + "r0"), F.col(t + "r1"), F.col(t + "r2")
-    df = df.select(
-        "*",
-        *[(d + _lattice(r0, r1, r2, axis, prefix)).alias(t + "0" + axis) for axis, d in (("x", ddx), ("y", ddy), ("z", ddz))],
-    )
-    base = {axis: F.col(t + "0" + axis) for axis in ("x", "y", "z")}
-
-    def comp(axis: str, m: tuple[int, int, int]) -> Column:
-        v = base[axis]
-        for mk, e in zip(m, ("a", "b", "c")):
+    keep = list(df.columns)
+    df = df.select(*keep, dx.alias(t + "dx"), dy.alias(t + "dy"), dz.alias(t + "dz"))
+    # The search is written as SQL text: one parse in the JVM instead of
+    # hundreds of Python-side column calls.
+    p = prefix
+
+    def q(name: str) -> str:
+        return f"`{name}`"
+
+    d = {axis: q(t + "d" + axis) for axis in "xyz"}
+    r = [f"(-rint({d['x']} * {q(p + f'g{k}x')} + {d['y']} * {q(p + f'g{k}y')} + {d['z']} * {q(p + f'g{k}z')}))" for k in range(3)]
+    df = df.select("*", *[F.expr(r[k]).alias(t + f"r{k}") for k in range(3)])
+    rr = [q(t + f"r{k}") for k in range(3)]
+    base = {
+        axis: f"({d[axis]} + {rr[0]} * {q(p + 'a' + axis)} + {rr[1]} * {q(p + 'b' + axis)} + {rr[2]} * {q(p + 'c' + axis)})"
+        for axis in "xyz"
+    }
+    df = df.select("*", *[F.expr(base[axis]).alias(t + "0" + axis) for axis in "xyz"])
+    b0 = {axis: q(t + "0" + axis) for axis in "xyz"}
+
+    def comp(axis: str, m: tuple[int, int, int]) -> str:
+        terms = [b0[axis]]
+        for mk, e in zip(m, "abc"):
             if mk:
-                v = v + F.lit(float(mk)) * _c(e + axis, prefix)
-        return v
+                terms.append(("+ " if mk > 0 else "- ") + q(p + e + axis))
+        return "(" + " ".join(terms) + ")"
 
-    lengths = F.array(*[F.pow(comp("x", m), 2) + F.pow(comp("y", m), 2) + F.pow(comp("z", m), 2) for m in _SHIFTS])
+    lengths = "array(" + ", ".join(
+        " + ".join(f"{comp(axis, m)} * {comp(axis, m)}" for axis in "xyz") for m in _SHIFTS
+    ) + ")"
+    rect = " AND ".join(f"{q(p + n)} = 0.0" for n in ("ay", "az", "bx", "bz", "cx", "cy"))
     centre = _SHIFTS.index((0, 0, 0))
-    k = F.when(is_rectangular(prefix), F.lit(centre)).otherwise(
-        F.array_position(lengths, F.array_min(lengths)) - 1
-    ).cast("int")
-    df = df.withColumn(t + "k", k)
-    kk = F.col(t + "k")
-    df = df.select(
-        "*",
-        (F.floor(kk / 9) - 1).cast("double").alias(t + "m0"),
-        (F.floor(kk / 3) % 3 - 1).cast("double").alias(t + "m1"),
-        (kk % 3 - 1).cast("double").alias(t + "m2"),
-    )
-    mm = (F.col(t + "m0"), F.col(t + "m1"), F.col(t + "m2"))
-    df = df.select(
-        "*", *[(base[axis] + _lattice(*mm, axis, prefix)).alias(f"{out}_{axis}") for axis in ("x", "y", "z")]
-    )
-    vx, vy, vz = F.col(f"{out}_x"), F.col(f"{out}_y"), F.col(f"{out}_z")
+    k = f"CAST(CASE WHEN {rect} THEN {centre} ELSE array_position({lengths}, array_min({lengths})) - 1 END AS INT)"
+    df = df.select("*", F.expr(k).alias(t + "k"))
+    kk = q(t + "k")
+    mm = [f"CAST(floor({kk} / 9) - 1 AS DOUBLE)", f"CAST(floor({kk} / 3) % 3 - 1 AS DOUBLE)", f"CAST({kk} % 3 - 1 AS DOUBLE)"]
+    vec = {
+        axis: f"{b0[axis]} + {mm[0]} * {q(p + 'a' + axis)} + {mm[1]} * {q(p + 'b' + axis)} + {mm[2]} * {q(p + 'c' + axis)}"
+        for axis in "xyz"
+    }
     df = df.select(
-        "*",
-        (vx * vx + vy * vy + vz * vz).alias(f"{out}_d2"),
-        (r0 + mm[0]).alias(f"{out}_n0"),
-        (r1 + mm[1]).alias(f"{out}_n1"),
-        (r2 + mm[2]).alias(f"{out}_n2"),
+        *keep,
+        *[F.expr(vec[axis]).alias(f"{out}_{axis}") for axis in "xyz"],
+        *[F.expr(f"{rr[i]} + {mm[i]}").alias(f"{out}_n{i}") for i in range(3)],
     )
-    temps = [t + s for s in ("dx", "dy", "dz", "r0", "r1", "r2", "0x", "0y", "0z", "k", "m0", "m1", "m2")]
-    df = df.drop(*temps)
+    v = {axis: q(f"{out}_{axis}") for axis in "xyz"}
+    df = df.select("*", F.expr(" + ".join(f"{v[a]} * {v[a]}" for a in "xyz")).alias(f"{out}_d2"))
     return materialize(df) if barrier else df
 
 
