@@ -124,20 +124,25 @@ def ligand_residue_min_distance(
 
 
 def _hbond_rows(c: Campaign, systems: DataFrame | None = None):
+    """H-bond triples per frame. The per-system dimension tables (group members,
+    donor hydrogens, polar atoms; sized by the topology, not the trajectory) and the
+    per-frame box table are checkpointed first, which keeps the coordinate plan small."""
+    work_dir(c.spark)
     docs = c.text_files
-    rec = group_members(docs, config.GROUP_PROTEIN)
-    lig = group_members(docs, config.GROUP_LIGAND)
+    rec = group_members(docs, config.GROUP_PROTEIN).checkpoint()
+    lig = group_members(docs, config.GROUP_LIGAND).checkpoint()
     coords = c.coords
     if systems is not None:
         coords = coords.join(systems, SYS, "left_semi")
-    atoms = c.atoms
-    dh = hbonds.donor_hydrogens(atoms, c.bonds)
+    atoms = c.atoms.dropDuplicates([*SYS, "atom_id"]).checkpoint()
+    bonds = c.bonds.checkpoint()
+    dh = hbonds.donor_hydrogens(atoms, bonds).checkpoint()
     polar = atoms.filter(F.array_contains("roles", "acceptor")).select(*SYS, "atom_id").unionByName(
         dh.select(*SYS, F.col("donor").alias("atom_id"))
     ).unionByName(dh.select(*SYS, F.col("hydrogen").alias("atom_id")))
     rows = clean_coords(coords.join(polar.distinct(), [*SYS, "atom_id"], "left_semi"))
-    found = hbonds.hydrogen_bonds(rows, frame_geometry(c.frames), atoms, c.bonds, lig, rec)
-    return found
+    geom = frame_geometry(c.frames).checkpoint()
+    return hbonds.hydrogen_bonds(rows, geom, atoms, bonds, lig, rec)
 
 
 def hydrogen_bonds(spark: SparkSession, root: str) -> DataFrame:
