@@ -204,14 +204,15 @@ def unwrap_molecules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _unwrapped(c: Campaign) -> DataFrame:
-    return unwrap(_rows(c), c.atoms, frame_geometry(c.frames), compact=True)
+    work_dir(c.spark)
+    return unwrap(_rows(c), c.atoms, frame_geometry(c.frames).checkpoint(), compact=True)
 
 
 def _fit_setup(c: Campaign, fit_group: int = config.GROUP_BACKBONE):
     """Whole, compact coordinates; fit rows of ``fit_group``; per-frame fits onto the frame nearest t = 0."""
     docs = c.text_files
     whole = _unwrapped(c)
-    fit_rows = whole.join(group_members(docs, fit_group), [*SYS, "atom_id"], "left_semi")
+    fit_rows = whole.join(group_members(docs, fit_group).checkpoint(), [*SYS, "atom_id"], "left_semi")
     ref = fitting.reference_positions(fit_rows, reference_frames(frame_table(c.frames), 0.0))
     transforms = fitting.fit_transforms(fit_rows, ref)
     return whole, fit_rows, ref, transforms
