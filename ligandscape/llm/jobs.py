@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ligandscape.llm import chat, language, mixing, quality, warc
+from ligandscape.llm import chat, language, leaks, mixing, pii, quality, warc
 from ligandscape.llm.text import read_corpus
 
 
@@ -31,3 +31,13 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages without repeated payloads and report what the archive gives back."""
     return warc.archived_pages(read_corpus(spark, folder, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold items of the benchmark, and which."""
+    return leaks.document_leaks(read_corpus(spark, folder), read_corpus(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and network addresses, card and phone numbers."""
+    return pii.document_personal_data(read_corpus(spark, folder))
