@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ligandscape.llm import chat, language, leaks, mixing, pii, quality, warc
+from ligandscape.llm import chat, language, leaks, minhash, mixing, pii, quality, warc
 from ligandscape.llm.text import read_corpus
 
 
@@ -41,3 +41,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds e-mail and network addresses, card and phone numbers."""
     return pii.document_personal_data(read_corpus(spark, folder))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are 85 percent alike."""
+    return minhash.near_duplicates(read_corpus(spark, folder), size=3, percent=85)
