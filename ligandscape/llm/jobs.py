@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ligandscape.llm import chat, language, leaks, minhash, mixing, pii, quality, warc
+from ligandscape.llm import chat, language, leaks, minhash, mixing, ngrams, pii, quality, warc
 from ligandscape.llm.text import read_corpus
 
 
@@ -46,3 +46,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles are 85 percent alike."""
     return minhash.near_duplicates(read_corpus(spark, folder), size=3, percent=85)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a bigram model of the corpus."""
+    return ngrams.document_scores(read_corpus(spark, folder))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ligandscape.llm.buffers import mixed, slices, text_bytes
+from ligandscape.llm.buffers import hashed_words, mixed
 from ligandscape.llm.components import connected_components
 from ligandscape.session import ship_package, work_dir
 
@@ -25,8 +25,7 @@ _MINIMA = BANDS * ROWS
 _RNG = np.random.default_rng(20)
 _FACTORS = _RNG.integers(0, 1 << 32, _MINIMA, np.uint32) | np.uint32(1)
 _SHIFTS = _RNG.integers(0, 1 << 32, _MINIMA, np.uint32)
-_BASE = 0x5851F42D4C957F2D
-_LOWER = np.array([c | 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
+_SECOND = np.uint64(0x5851F42D4C957F2D)
 #: Members of a bucket that are compared with one another in one task, at most twice this number.
 BLOCK = 2_000
 #: How far under the limit an estimate from the packed bits may lie; five standard errors.
@@ -38,27 +37,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
     A-Z count as lower case. A text with fewer words has its whole sequence as one; a text without words has none.
     """
-    data, offsets = text_bytes(texts)
-    for first, end in slices(offsets):
-        part = _LOWER[data[offsets[first] : offsets[end]]]
-        inner = ~((part == 32) | ((part >= 9) & (part <= 13)))
-        starts_of_texts = offsets[first : end + 1] - offsets[first]
-        before = np.concatenate([[False], inner])[:-1] if len(inner) else inner
-        before[starts_of_texts[:-1][starts_of_texts[:-1] < len(part)]] = False
-        begin = np.flatnonzero(inner & ~before)
-        after = np.ones(len(part) + 1, bool)
-        after[:-1] = ~inner
-        after[starts_of_texts] = True
-        stops = np.flatnonzero(after)
-        stop = stops[np.searchsorted(stops, begin, "right")] if len(begin) else begin
-        power = np.full(len(part) + 1, _BASE, np.uint64)
-        power[0] = 1
-        back = np.full(len(part) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
-        back[0] = 1
-        power, back = np.cumprod(power), np.cumprod(back)
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[:-1])])
-        word = mixed((total[stop] - total[begin]) * back[begin])
-        at = np.searchsorted(begin, starts_of_texts)
+    for word, at in hashed_words(texts):
         runs = word[: max(0, len(word) - size + 1)].copy()
         for k in range(1, size):
             runs = mixed(runs + np.uint64(k)) + word[k : k + len(runs)]
@@ -106,7 +85,7 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
             n, keys, bands, bits = [], [], [], []
             for s in shingle_sets(batch["text"], size):
                 n.append(len(s))
-                keys.append(mixed(s).sum(dtype=np.uint64).tobytes() + mixed(s ^ np.uint64(_BASE)).sum(dtype=np.uint64).tobytes())
+                keys.append(mixed(s).sum(dtype=np.uint64).tobytes() + mixed(s ^ _SECOND).sum(dtype=np.uint64).tobytes())
                 if not len(s):
                     bands.append(None)
                     bits.append(None)
