@@ -1,19 +1,19 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on full shingle sets.
 
 Texts with equal shingle sets form a class first, and only classes are
-compared. Classes that agree on all minima of a band meet in a bucket. Each
-is linked with the bucket's smallest member where their packed signatures and then their
-full sets are similar enough. Where a bucket still falls into several components,
-its members are compared across components, in blocks, so that no link is lost and no group is too large for a task.
+compared. Classes that agree on all minima of a band meet in a bucket, whose
+smallest member is their hub. Members of a hub with a packed signature close to
+another's are compared on their full sets: first with the hub, and those it is not similar
+to with all others. Large groups are compared in blocks, so that no link is lost and none is too large for a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ligandscape.llm.buffers import hashed_words, mixed
@@ -70,12 +70,6 @@ def similarity(differing):
     return 1 - differing / (_MINIMA * 0.75)
 
 
-def _differing(left: Column, right: Column) -> Column:
-    """Minima that differ between two packed signatures: two planes of one bit for each minimum, two numbers a plane."""
-    other = [F.get(left, F.lit(k)).bitwiseXOR(F.get(right, F.lit(k))) for k in range(4)]
-    return F.bit_count(other[0].bitwiseOR(other[2])) + F.bit_count(other[1].bitwiseOR(other[3]))
-
-
 def _described(docs: DataFrame, size: int) -> DataFrame:
     """id, n, set_key (of the whole set), bands and bits of every document."""
 
@@ -106,59 +100,87 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(describe, "id long, n long, set_key binary, bands array<long>, bits array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _by_blocks(members: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``compare`` on every two blocks of about ``BLOCK`` members of a hub; the hub itself is in all of them.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                found = [s.view(np.int64) for s in shingle_sets(part["text"], size)]
-                yield pa.record_batch([part["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "s"])
-
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    full = docs.join(ids, "id", "left_semi").mapInArrow(sets, "id long, s array<long>").dropDuplicates(["id"])
-    shared = F.size(F.array_intersect("sa", "sb"))
+    ``members`` has hub and id. ``compare`` gets the columns and ``first``, ``second``: whether a row is in the first and second block.
+    """
+    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
+    own = F.when(F.col("id") != F.col("hub"), F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    pairs = lambda k: F.transform(every, lambda o: F.struct(F.least(k, o).alias("i"), F.greatest(k, o).alias("j")))
+    groups = F.when(F.col("own").isNull(), F.flatten(F.transform(every, pairs))).otherwise(pairs(F.col("own")))
     return (
-        pairs.join(full.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b")
-        .join(full.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
-        .where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+        members.join(blocks, "hub").withColumn("own", own).withColumn("g", F.explode(F.array_distinct(groups)))
+        .select(*members.columns, "g.i", "g.j", (F.coalesce("own", "g.i") == F.col("g.i")).alias("first"),
+                (F.coalesce("own", "g.j") == F.col("g.j")).alias("second"))
+        .groupBy("hub", "i", "j").applyInArrow(compare, schema)
     )
 
 
-def _across(members: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs (a, b) of members of one bucket that lie in different components.
-
-    ``members`` has key, id, component and bits. A bucket is split into blocks of
-    about ``BLOCK`` members, and every two blocks meet in a group of their own.
-    """
-    blocks = members.groupBy("key").agg(
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), (F.min("component") < F.max("component")).alias("apart")
-    ).where("apart")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    spread = (
-        members.join(blocks, "key").withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component", "bits")
-    )
+def _promising(members: DataFrame, percent: int) -> DataFrame:
+    """The members (hub, id, bits) whose packed signature is close to that of another member of their hub."""
     least = percent / 100 - _MARGIN
 
     def compare(table: pa.Table) -> pa.Table:
-        own, i, j = (table[c].to_numpy() for c in ("own", "i", "j"))
-        ids, component = table["id"].to_numpy(), table["component"].to_numpy()
         bits = np.stack(table["bits"].to_numpy()).view(np.uint64)
-        left, right, a, b = np.flatnonzero(own == i), np.flatnonzero(own == j), [], []
-        for k in left:
-            other = right[(component[right] != component[k]) & ((ids[right] > ids[k]) | (i[0] != j[0]))]
-            planes = bits[other] ^ bits[k]
-            near = other[similarity(np.bitwise_count(planes[:, :2] | planes[:, 2:]).sum(1)) >= least]
-            a.append(np.full(len(near), ids[k]))
-            b.append(ids[near])
-        none = np.zeros(0, np.int64)
-        return pa.table({"a": np.concatenate([*a, none]), "b": np.concatenate([*b, none])})
+        second = np.flatnonzero(table["second"].to_numpy())
+        near = np.zeros(len(bits), bool)
+        for k in np.flatnonzero(table["first"].to_numpy()):
+            planes = bits[second] ^ bits[k]
+            alike = similarity(np.bitwise_count(planes[:, :2] | planes[:, 2:]).sum(1)) >= least
+            other = second[alike & (second != k)]
+            near[other] = True
+            near[k] |= len(other) > 0
+        return table.select(["hub", "id"]).filter(pa.array(near))
+
+    return _by_blocks(members, compare, "hub long, id long").distinct()
 
-    return spread.groupBy("key", "i", "j").applyInArrow(compare, "a long, b long").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar members (hub, id, s: the full shingle set) of each hub.
+
+    Members similar to the hub are linked with it. Every other member is compared with all, and linked once with each component it is similar to.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, hub = table["id"].to_numpy(), table["hub"][0].as_py()
+        column = table["s"].combine_chunks()
+        start = column.offsets.to_numpy()
+        _, code = np.unique(column.values.to_numpy(), return_inverse=True)
+        code, size = code[: start[-1]], np.diff(start)
+        mark = np.zeros(int(code.max()) + 1, bool)
+        group = np.arange(len(ids))
+        links: list[tuple[int, int]] = []
+        order = sorted(range(len(ids)), key=lambda k: ids[k] != hub)
+        for k in order:
+            if k != order[0] and group[k] == group[order[0]]:
+                continue
+            own = code[start[k] : start[k + 1]]
+            mark[own] = True
+            both = np.add.reduceat(mark[code], start[:-1], dtype=np.int64)
+            mark[own] = False
+            alike = np.flatnonzero((100 * both >= percent * (size + size[k] - both)) & (group != group[k]))
+            alike = alike[np.unique(group[alike], return_index=True)[1]]
+            links += [(int(ids[k]), int(ids[other])) for other in alike]
+            group[np.isin(group, group[alike])] = group[k]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return _by_blocks(members, compare, "a long, b long").distinct()
+
+
+def _full_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """id and s, the shingle set, of the given ids."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                found = [s.view(np.int64) for s in shingle_sets(part["text"], size)]
+                yield pa.record_batch([part["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "s"])
+
+    return texts.join(ids, "id", "left_semi").mapInArrow(sets, "id long, s array<long>").dropDuplicates(["id"])
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
@@ -178,22 +200,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
         F.min("id").alias("class"), F.first("bands").alias("bands"), F.first("bits").alias("bits")).checkpoint()
     placed = classes.select(F.explode("bands").alias("key"), F.col("class").alias("id"))
     hubs = placed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    buckets = placed.join(hubs.select("key", "hub"), "key").checkpoint()
     bits = classes.select(F.col("class").alias("id"), "bits")
-    pairs = buckets.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    close = (
-        pairs.join(bits.select(F.col("id").alias("b"), F.col("bits").alias("right")), "b")
-        .join(bits.select(F.col("id").alias("a"), F.col("bits").alias("left")), "a")
-        .where(similarity(_differing(F.col("left"), F.col("right"))) >= percent / 100 - _MARGIN).select("a", "b").checkpoint()
-    )
-    links = _confirmed(close, texts, size, percent).checkpoint()
-    labels = connected_components(links)
-    members = (
-        buckets.select("key", "id").join(labels, "id", "left")
-        .select("key", "id", F.coalesce("component", "id").alias("component")).join(bits, "id")
-    )
-    missing = _across(members, percent).join(close, ["a", "b"], "left_anti").checkpoint()
-    final = connected_components(links.union(_confirmed(missing, texts, size, percent)))
+    members = placed.join(hubs.select("key", "hub"), "key").select("hub", "id").distinct().join(bits, "id")
+    near = _promising(members, percent).checkpoint()
+    full = _full_sets(texts, near.select("id").distinct(), size)
+    final = connected_components(_links(near.join(full, "id"), percent))
     own = classes.select("set_key", "class").join(final.withColumnRenamed("id", "class"), "class", "left").select(
         "set_key", F.coalesce("component", "class").alias("component_id"))
     result = every.select("id", "n", F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("set_key")).alias("set_key")).join(own, "set_key", "left")

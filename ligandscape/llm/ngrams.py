@@ -28,7 +28,8 @@ from ligandscape.session import ship_package, work_dir
 
 _END, _START = np.uint64(0x1D8E4E27C47D124F), np.uint64(0xEB44ACCAB455D164)
 _ONE = np.uint64(1)
-_PART_BITS = np.uint64(32)
+#: Word and bigram numbers have 52 bits; parts of the model are ranges of the upper 32.
+_DROPPED, _LOWER_BITS = np.uint64(12), np.uint64(20)
 
 
 def _block_grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,20 +40,30 @@ def _block_grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.nda
     words, grams, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for chunk in texts.chunks:
         for word, at in hashed_words(chunk):
-            token = np.insert(word, at[1:], _END) | _ONE
+            token = np.insert(word, at[1:], _END) >> _DROPPED | _ONE
             size = np.diff(at) + 1
             before = np.concatenate([[_START], token[:-1]])
             before[(np.cumsum(size) - size)] = _START
             words.append(token)
-            grams.append(mixed(mixed(before) + token) & ~_ONE)
+            grams.append(mixed(mixed(before) + token) >> _DROPPED & ~_ONE)
             sizes.append(size)
     return np.concatenate(words), np.concatenate(grams), np.concatenate(sizes)
 
 
 def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each part of the model begins in sorted keys: parts are equal ranges of the numbers."""
-    bounds = (np.arange(parts + 1, dtype=np.uint64) << _PART_BITS) // np.uint64(parts)
-    return np.searchsorted(keys >> _PART_BITS, bounds)
+    bounds = (np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(parts)
+    return np.searchsorted(keys >> _LOWER_BITS, bounds)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Bytes of numbers by place value, so that the unused high places compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
 def _model_counts(blocks: DataFrame, parts: int) -> DataFrame:
@@ -67,13 +78,13 @@ def _model_counts(blocks: DataFrame, parts: int) -> DataFrame:
         rows = [k for k in range(parts) if at[k] < at[k + 1]]
         return pa.table({
             "block": pa.array([table["block"][0].as_py()] * len(rows), pa.int32()), "part": pa.array(rows, pa.int32()),
-            "keys": pa.array([keys[at[k] : at[k + 1]].tobytes() for k in rows], pa.binary()),
-            "counts": pa.array([counts[at[k] : at[k + 1]].tobytes() for k in rows], pa.binary()),
+            "keys": pa.array([_packed(np.diff(keys[at[k] : at[k + 1]], prepend=np.uint64(0))) for k in rows], pa.binary()),
+            "counts": pa.array([_packed(counts[at[k] : at[k + 1]]) for k in rows], pa.binary()),
         })
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
-        counts = np.concatenate([np.frombuffer(c.as_py(), np.int32) for c in table["counts"]])
+        keys = [np.cumsum(_unpacked(k.as_py(), np.uint64)) for k in table["keys"]]
+        counts = np.concatenate([_unpacked(c.as_py(), np.int32) for c in table["counts"]])
         known, place = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(place, counts, len(known)).astype(np.int64)
         word = total[(known & _ONE) == _ONE]

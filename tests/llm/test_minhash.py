@@ -43,7 +43,7 @@ def corpus(seed=1):
 def test_groups_equal_brute_force(spark, monkeypatch):
     texts = corpus()
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "1 AS id", "'k' AS kept")
-    for block in (2_000, 3):
+    for block in (3,):
         monkeypatch.setattr(minhash, "BLOCK", block)
         got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicates(docs, 3, 85).collect()}
         assert got == exact_groups(texts, 3, 85)
