@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import functions as F
+
 from ligandscape.plans import campaign, energy, files, occupancy, sinks, structure
 from ligandscape.session import build_session
+from ligandscape.sources.tables import Campaign
 from ligandscape.streaming import jobs as streams
 
 MODULES = (campaign, occupancy, energy, files, structure, streams)
@@ -41,7 +44,16 @@ def main() -> None:
     elif args.job == "decomposition_report":
         sinks.write_decomposition(df, args.output)
     elif args.job == "hbond_report":
-        sinks.write_hbond_series(df, args.output, "frame")
+        sinks.write_hbond_series(df, f"{args.output}/counts", "frame")
+        sinks.write_lifetimes(structure.hbond_lifetimes(spark, args.tables), args.output)
+    elif args.job == "rmsf_report":
+        sinks.write_fluctuations(df, args.output)
+    elif args.job == "trajectory_ingest":
+        tables = Campaign(spark, args.tables)
+        sinks.write_ingested(tables.coords, tables.frames, df, args.output)
+    elif args.job == "binding_report":
+        sinks.write_summary(energy.binding_run_counts(spark, args.tables), f"{args.output}/run_counts", ["target"])
+        sinks.write_system_tables(df.withColumn("_place", F.col("term")), f"{args.output}/energies", ["_place"])
     elif args.job == "hbond_xvg_report":
         sinks.write_hbond_series(df, args.output, "line_no")
     elif args.job in ("landscape_report", "landscape_grid"):

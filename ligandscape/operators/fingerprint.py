@@ -69,7 +69,8 @@ def atom_contacts(rows: DataFrame, geom: DataFrame, atoms: DataFrame, bonds: Dat
     info = _labels(atoms)
     lig_rows = rows.join(ligand, [*SYS, "atom_id"], "left_semi")
     prot_rows = rows.join(protein, [*SYS, "atom_id"], "left_semi")
-    pairs = neighbor_pairs(lig_rows, prot_rows, geom, ATOM_CUTOFF)
+    widest = atoms.agg(F.max("vdw_radius")).first()[0] or 0.0
+    pairs = neighbor_pairs(lig_rows, prot_rows, geom, max(ATOM_CUTOFF, 2 * widest))
     la = info.select(*SYS, F.col("atom_id").alias("atom_a"), F.col("lig_label").alias("lig_res"),
                      F.col("roles").alias("roles_a"), F.col("vdw_radius").alias("vdw_a"))
     pb = info.select(*SYS, F.col("atom_id").alias("atom_b"), F.col("res_label").alias("prot_res"),
@@ -112,31 +113,34 @@ def atom_contacts(rows: DataFrame, geom: DataFrame, atoms: DataFrame, bonds: Dat
 def ring_geometry(whole: DataFrame, atoms: DataFrame, members: DataFrame, side: str) -> DataFrame:
     """Per frame and aromatic ring of ``members``: centroid and unit normal.
 
-    ``whole`` holds unwrapped coordinates. The normal is the cross product of
-    two centroid-to-atom vectors (first and middle ring atom by id), which is
-    exact for planar rings.
+    ``whole`` holds unwrapped coordinates. Ring numbers start anew in every
+    residue, so a ring is named by both. The normal is the longest cross product of
+    the first atom's vector from the centroid with that of another atom, since opposite atoms
+    lie on one line. A ring whose atoms all lie on one line has a null normal.
     """
     info = _labels(atoms)
     ring_atoms = atoms.dropDuplicates([*SYS, "atom_id"]).join(members, [*SYS, "atom_id"], "left_semi").select(
         *SYS, "atom_id", F.explode("ring_ids").alias("ring")
     )
     label = "lig_label" if side == "lig" else "res_label"
-    j = whole.join(ring_atoms, [*SYS, "atom_id"]).join(info.select(*SYS, "atom_id", F.col(label).alias("label")), [*SYS, "atom_id"])
-    per = j.groupBy(*FRAME, "ring").agg(
+    j = whole.join(ring_atoms, [*SYS, "atom_id"]).join(info.select(*SYS, "atom_id", "res_index", F.col(label).alias("label")), [*SYS, "atom_id"])
+    per = j.groupBy(*FRAME, "res_index", "ring").agg(
         F.first("label").alias("label"),
         F.avg("x").alias("cx"), F.avg("y").alias("cy"), F.avg("z").alias("cz"),
         F.sort_array(F.collect_list(F.struct("atom_id", "x", "y", "z"))).alias("_pts"),
     )
-    n = F.size("_pts")
-    p1 = F.col("_pts")[0]
-    p2 = F.element_at("_pts", (n / 2).cast("int") + 1)
-    ux, uy, uz = p1["x"] - F.col("cx"), p1["y"] - F.col("cy"), p1["z"] - F.col("cz")
-    vx, vy, vz = p2["x"] - F.col("cx"), p2["y"] - F.col("cy"), p2["z"] - F.col("cz")
-    nx, ny, nz = uy * vz - uz * vy, uz * vx - ux * vz, ux * vy - uy * vx
-    norm = F.sqrt(nx * nx + ny * ny + nz * nz)
-    return per.select(
-        *FRAME, "ring", "label", "cx", "cy", "cz",
-        (nx / norm).alias("nx"), (ny / norm).alias("ny"), (nz / norm).alias("nz"),
+    from_center = lambda p: [p[axis] - F.col(f"c{axis}") for axis in "xyz"]
+    ux, uy, uz = from_center(F.col("_pts")[0])
+
+    def cross(p: F.Column) -> F.Column:
+        vx, vy, vz = from_center(p)
+        nx, ny, nz = uy * vz - uz * vy, uz * vx - ux * vz, ux * vy - uy * vx
+        return F.struct(F.sqrt(nx * nx + ny * ny + nz * nz).alias("norm"), nx.alias("nx"), ny.alias("ny"), nz.alias("nz"))
+
+    longest = per.withColumn("_n", F.array_max(F.transform("_pts", cross)))
+    return longest.select(
+        *FRAME, "res_index", "ring", "label", "cx", "cy", "cz",
+        *[F.try_divide(f"_n.{axis}", "_n.norm").alias(axis) for axis in ("nx", "ny", "nz")],
     )
 
 
@@ -147,7 +151,7 @@ def ring_contacts(rows: DataFrame, whole: DataFrame, geom: DataFrame, atoms: Dat
 
     def as_points(rings: DataFrame, offset: int) -> DataFrame:
         # Negative ids keep ring centroids apart from atom ids and from each other.
-        return rings.select(*FRAME, (-(F.col("ring") * 2 + offset)).alias("atom_id"), "label", F.col("cx").alias("x"),
+        return rings.select(*FRAME, (-((F.col("res_index").cast("long") * 10_000 + F.col("ring")) * 2 + offset)).alias("atom_id"), "label", F.col("cx").alias("x"),
                             F.col("cy").alias("y"), F.col("cz").alias("z"), "nx", "ny", "nz")
 
     lp = as_points(lr, 1).withColumnsRenamed({"label": "lig_res", "nx": "lnx", "ny": "lny", "nz": "lnz"})

@@ -91,7 +91,7 @@ def write_xyz(grid: DataFrame, path: str) -> None:
     out = grid.select(*SYS, "ix", "iy", "pc1", "pc2", "g")
     (
         out.repartition(*SYS).sortWithinPartitions(*SYS, "ix", "iy")
-        .select(*SYS, F.concat_ws(" ", *[F.format_number(c, 6) for c in ("pc1", "pc2", "g")]).alias("line"))
+        .select(*SYS, F.concat_ws(" ", *[F.col(c).cast("string") for c in ("pc1", "pc2", "g")]).alias("line"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SYS).text(path)
     )
 
@@ -105,16 +105,28 @@ def write_topologies(lines: DataFrame, path: str) -> None:
     )
 
 
+def write_fluctuations(rmsf: DataFrame, path: str, group: int = config.GROUP_CALPHA) -> None:
+    """Per system: the fluctuation of every atom of an index group, in a folder named by the group."""
+    write_system_tables(rmsf.withColumn("_place", F.col("atom_id")), f"{path}/rmsf_group{group}", ["_place"])
+
+
+def write_lifetimes(lifetimes: DataFrame, path: str) -> None:
+    """Per system: how many hydrogen-bond runs last each number of frames."""
+    first = next(c for c in lifetimes.columns if c not in SYS)
+    write_system_tables(lifetimes.withColumn("_place", F.col(first)), f"{path}/lifetimes", ["_place"])
+
+
 def write_ingested(coords: DataFrame, frames: DataFrame, status: DataFrame, path: str) -> None:
-    """Deduplicated complete frames with time and box, and the quarantined incomplete frames.
+    """Deduplicated frames with time and box; ``quarantined`` marks the rows of frames that aren't ``ok``.
 
-    ``status`` is the per-frame table of the ingest job. Both outputs are
-    partitioned by system and overwrite only the systems written.
+    ``status`` is the per-frame table of the ingest job. Whole and quarantined
+    frames of a system lie in one partition, so a rerun replaces both and a frame that has become whole leaves the quarantine.
     """
     rows = coords.dropDuplicates(["target", "hit", "frame", "atom_id"])
-    ok = status.filter(F.col("status") == "ok").select(*SYS, "frame")
+    state = status.select(*SYS, "frame", (F.col("status") != "ok").alias("quarantined"))
     timed = frames.dropDuplicates(["target", "hit", "frame"]).select(*SYS, "frame", "time_ps", "box")
-    good = rows.join(ok, [*SYS, "frame"], "left_semi").join(timed, [*SYS, "frame"])
-    bad = rows.join(ok, [*SYS, "frame"], "left_anti")
-    for df, name in ((good, "frames"), (bad, "quarantine")):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SYS).parquet(f"{path}/{name}")
+    (
+        rows.join(state, [*SYS, "frame"]).join(timed, [*SYS, "frame"], "left")
+        .repartition(*SYS, F.floor(F.col("frame") / 1_000))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SYS).parquet(f"{path}/frames")
+    )
