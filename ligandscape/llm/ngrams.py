@@ -99,7 +99,7 @@ def _model_counts(blocks: DataFrame, parts: int) -> DataFrame:
     return asked.groupBy("part").applyInArrow(answer, "block int, part int, totals binary, tokens long, words long")
 
 
-def score_texts(docs: DataFrame, block_bytes: int = 8 << 20, mass: float = 4.0) -> DataFrame:
+def score_texts(docs: DataFrame, block_bytes: int = 16 << 20, mass: float = 4.0) -> DataFrame:
     """Log10 probabilities of whole texts under a model learned from the rows that are not ``held_out``.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out`` (boolean). Words are
