@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ligandscape.llm import chat, language, leaks, minhash, mixing, ngrams, pii, quality, warc
+from ligandscape.llm import chat, language, leaks, minhash, mixing, ngrams, pii, quality, repeats, warc
 from ligandscape.llm.text import read_corpus
 
 
@@ -51,3 +51,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under a bigram model of the corpus."""
     return ngrams.document_scores(read_corpus(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte passages that documents with smaller ids have too."""
+    return repeats.repeat_digests(read_corpus(spark, folder))
