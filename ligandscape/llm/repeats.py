@@ -3,7 +3,8 @@
 Every passage of ``length`` bytes has an anchor: the run of ``ANCHOR`` bytes in
 it with the smallest hash. Equal passages have equal anchors, so only passages whose anchor occurs in
 several documents can repeat. They are cut out and brought together at the first document that has the
-anchor, equal pieces once. The suffix array of the pieces of such a group puts equal passages side by side.
+anchor, or at the anchor itself where more than ``FEW`` documents have it, equal pieces once. The suffix array
+of the pieces of such a group puts equal passages side by side.
 Groups of more than ``GROUP_BYTES`` are split by their passages instead, so that no task has to hold them.
 """
 
@@ -19,9 +20,11 @@ from pyspark.sql import types as T
 
 from ligandscape.llm.buffers import mixed, slices, text_bytes
 from ligandscape.llm.suffixes import suffix_array
-from ligandscape.session import ship_package, work_dir
+from ligandscape.llm.text import written
+from ligandscape.session import ship_package
 
 ANCHOR = 20
+FEW = 64
 #: Bytes of different pieces in a group that one suffix array may hold.
 GROUP_BYTES = 1 << 17
 _BATCH_BYTES = 1 << 14
@@ -74,7 +77,7 @@ def _anchor_runs(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.
 
 
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """doc and ``found``: the anchors of a document that others have too, each with the smallest document that has it."""
+    """doc and ``found``: the anchors of a document that others have too, each with the group that it belongs to."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,10 +85,11 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch([batch["doc"], pa.array(found, pa.list_(pa.int64()))], ["doc", "anchors"])
 
     same = Window.partitionBy("anchor")
+    hub = F.when(F.count("*").over(same) <= FEW, F.min("doc").over(same)).otherwise(F.col("anchor"))
     return (
         texts.select("doc", "text").mapInArrow(anchors, "doc long, anchors array<long>").select("doc", F.explode("anchors").alias("anchor"))
-        .select("doc", "anchor", F.min("doc").over(same).alias("hub"), F.max("doc").over(same).alias("end"))
-        .where("hub < end").groupBy("doc").agg(F.collect_list(F.struct("anchor", "hub")).alias("found"))
+        .select("doc", "anchor", hub.alias("hub"), (F.min("doc").over(same) < F.max("doc").over(same)).alias("shared"))
+        .where("shared").groupBy("doc").agg(F.collect_list(F.struct("anchor", "hub")).alias("found"))
     )
 
 
@@ -189,8 +193,8 @@ def _by_passages(pieces: DataFrame, length: int) -> DataFrame:
 
 def _repeats(texts: DataFrame, length: int) -> DataFrame:
     """doc, version and repeats: runs (first, last) of starts of passages that a smaller document has too."""
-    pieces = _pieces(texts.join(_shared_anchors(texts, length), "doc"), length).withColumn("mark", F.unhex(F.md5("piece"))).checkpoint()
-    distinct = pieces.groupBy("hub", "mark").agg(F.min("doc").alias("doc"), F.first("piece").alias("piece")).checkpoint()
+    pieces = _pieces(texts.join(_shared_anchors(texts, length), "doc"), length).withColumn("mark", F.unhex(F.md5("piece"))).transform(written)
+    distinct = pieces.groupBy("hub", "mark").agg(F.min("doc").alias("doc"), F.first("piece").alias("piece")).transform(written)
     large = distinct.groupBy("hub").agg(F.sum(F.length("piece")).alias("size")).where(F.col("size") > GROUP_BYTES).select("hub")
     groups = distinct.join(large, "hub", "left_anti").groupBy("hub").agg(F.collect_list(F.struct("doc", "mark", "piece")).alias("members"))
     runs = _by_suffix_arrays(groups, length).unionByName(_by_passages(distinct.join(large, "hub", "left_semi"), length))
@@ -209,7 +213,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id")
     """
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
-    work_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     doc, version = F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST)), F.xxhash64("text")
     texts = docs.select(doc.alias("doc"), version.alias("version"), "text").where(F.octet_length("text") >= length)

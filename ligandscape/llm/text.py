@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ligandscape.session import work_dir
+
 #: The characters that separate words: space and the control characters tab to carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 _SPACE_CHARS = " \t\n\x0b\x0c\r"
@@ -17,6 +20,13 @@ def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> D
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` as a compressed table in the shared work folder, which cuts their lineage."""
+    path = f"{work_dir(rows.sparkSession)}/{uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, with ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -58,8 +58,9 @@ def corpus():
     return rows
 
 
-@pytest.mark.parametrize("group_bytes", [1 << 17, 600, 0])
-def test_removed_bytes_equal_plain_search(spark, monkeypatch, group_bytes):
+@pytest.mark.parametrize(("group_bytes", "few"), [(1 << 17, 64), (600, 3), (0, 64)])
+def test_removed_bytes_equal_plain_search(spark, monkeypatch, group_bytes, few):
+    monkeypatch.setattr(repeats, "FEW", few)
     monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
     rows = corpus()
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS doc", "'v' AS kept", "2 AS hub")
