@@ -193,7 +193,8 @@ def _by_passages(pieces: DataFrame, length: int) -> DataFrame:
 
 def _repeats(texts: DataFrame, length: int) -> DataFrame:
     """doc, version and repeats: runs (first, last) of starts of passages that a smaller document has too."""
-    pieces = _pieces(texts.join(_shared_anchors(texts, length), "doc"), length).withColumn("mark", F.unhex(F.md5("piece"))).transform(written)
+    shared = _shared_anchors(texts, length).transform(written)
+    pieces = _pieces(texts.join(shared, "doc"), length).withColumn("mark", F.unhex(F.md5("piece"))).transform(written)
     distinct = pieces.groupBy("hub", "mark").agg(F.min("doc").alias("doc"), F.first("piece").alias("piece")).transform(written)
     large = distinct.groupBy("hub").agg(F.sum(F.length("piece")).alias("size")).where(F.col("size") > GROUP_BYTES).select("hub")
     groups = distinct.join(large, "hub", "left_anti").groupBy("hub").agg(F.collect_list(F.struct("doc", "mark", "piece")).alias("members"))
@@ -201,7 +202,7 @@ def _repeats(texts: DataFrame, length: int) -> DataFrame:
     late = F.filter("runs", lambda r: r["earliest"] < F.col("doc"))
     shifted = F.transform(late, lambda r: F.struct((r["first"] + F.col("start")).alias("first"), (r["last"] + F.col("start")).alias("last")))
     found = pieces.drop("piece").join(runs, ["hub", "mark"]).select("doc", "version", shifted.alias("r")).where("size(r) > 0")
-    return found.groupBy("doc", "version").agg(F.flatten(F.collect_list("r")).alias("repeats"))
+    return found.groupBy("doc", "version").agg(F.flatten(F.collect_list("r")).alias("repeats")).transform(written)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id") -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +21,33 @@ def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> D
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of every query as it ends; Spark otherwise keeps them until the driver collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def written(rows: DataFrame) -> DataFrame:
-    """``rows`` as a compressed table in the shared work folder, which cuts their lineage."""
+    """``rows`` as a compressed table in the shared work folder, which cuts their lineage and frees their shuffles."""
     path = f"{work_dir(rows.sparkSession)}/{uuid4().hex}"
-    rows.write.option("compression", "zstd").parquet(path)
+    with _shuffles_freed(rows.sparkSession):
+        rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` from a reliable checkpoint, with their shuffles freed; for rows that hold large values."""
+    work_dir(rows.sparkSession)
+    with _shuffles_freed(rows.sparkSession):
+        return rows.checkpoint()
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, with ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
