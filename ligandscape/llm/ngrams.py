@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ligandscape.llm.buffers import hashed_words, mixed
-from ligandscape.llm.text import hash_part
-from ligandscape.session import ship_package, work_dir
+from ligandscape.llm.text import checkpointed, hash_part
+from ligandscape.session import ship_package
 
 _END, _START = np.uint64(0x1D8E4E27C47D124F), np.uint64(0xEB44ACCAB455D164)
 _ONE = np.uint64(1)
@@ -108,13 +108,12 @@ def score_texts(docs: DataFrame, block_bytes: int = 16 << 20, mass: float = 4.0)
     train_tokens, base_score (add-one unigrams) and score (the automaton).
     """
     spark = docs.sparkSession
-    work_dir(spark)
     ship_package(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size // block_bytes) + 1
     block = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.crc32(F.col("text").cast("binary"))), F.lit(parts)).cast("int")
     blocks = docs.select("doc_id", "text", "held_out", block.alias("block"))
-    replies = _model_counts(blocks, parts).checkpoint()
+    replies = _model_counts(blocks, parts).transform(checkpointed)
     tokens, distinct = (int(x or 0) for x in replies.agg(F.sum("tokens"), F.sum("words")).first())
     starts = docs.where("not held_out").count()
 
