@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ligandscape.llm.buffers import hashed_words, mixed
 from ligandscape.llm.components import connected_components
-from ligandscape.session import ship_package, work_dir
+from ligandscape.llm.text import checkpointed
+from ligandscape.session import ship_package
 
 BANDS, ROWS = 32, 4
 _MINIMA = BANDS * ROWS
@@ -192,17 +193,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     shingles and no links. Rows that repeat an id count as copies where their texts agree. Ids are whole
     numbers; rows with a null id stay alone, with a null component, and are kept.
     """
-    work_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), "text")
-    every = _described(texts, size).checkpoint()
+    every = _described(texts, size).transform(checkpointed)
     classes = every.where("n > 0 and id is not null").groupBy("set_key").agg(
-        F.min("id").alias("class"), F.first("bands").alias("bands"), F.first("bits").alias("bits")).checkpoint()
+        F.min("id").alias("class"), F.first("bands").alias("bands"), F.first("bits").alias("bits")).transform(checkpointed)
     placed = classes.select(F.explode("bands").alias("key"), F.col("class").alias("id"))
     hubs = placed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     bits = classes.select(F.col("class").alias("id"), "bits")
     members = placed.join(hubs.select("key", "hub"), "key").select("hub", "id").distinct().join(bits, "id")
-    near = _promising(members, percent).checkpoint()
+    near = _promising(members, percent).transform(checkpointed)
     full = _full_sets(texts, near.select("id").distinct(), size)
     final = connected_components(_links(near.join(full, "id"), percent))
     own = classes.select("set_key", "class").join(final.withColumnRenamed("id", "class"), "class", "left").select(
