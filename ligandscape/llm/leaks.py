@@ -4,10 +4,12 @@ An occurrence of an item of ``m`` characters with at most ``e`` edits shares at
 least ``m - q + 1 - q * e`` of the item's q-grams with the text, all near one
 diagonal (place in the text minus place in the item). Places with enough shared
 q-grams in one diagonal band are aligned; everything else can't match.
+Items too short for any edit are looked up as runs of whole words instead.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -49,14 +51,25 @@ def grams(data: np.ndarray) -> np.ndarray:
 class LeakIndex:
     """The q-grams of a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[str, str]], least_chars: int = 32):
-        self.names, self.texts = [], []
+    def __init__(self, items: list[tuple[str, str]], least_bytes: int = Q):
+        self.names, self.texts, self.left_out = [], [], []
+        short: dict[int, list[tuple[bytes, str]]] = defaultdict(list)
         for name, text in items:
             data = np.frombuffer((text or "").encode(), np.uint8)
             plain = folded(data, np.array([0, len(data)]))[0].tobytes().strip()
-            if len(plain) >= least_chars:
+            if len(plain) < max(1, least_bytes):
+                self.left_out.append(name)
+            elif edit_budget(len(plain)):
                 self.names.append(name)
                 self.texts.append(plain)
+            else:
+                short[len(plain)].append((plain, name))
+        #: By length the sorted items without an edit budget, and the number of the first.
+        self.exact: dict[int, tuple[np.ndarray, int]] = {}
+        for length, some in short.items():
+            some.sort()
+            self.exact[length] = np.array([plain for plain, _ in some], f"S{length}"), len(self.names)
+            self.names += [name for _, name in some]
         codes = [grams(np.frombuffer(t, np.uint8)) for t in self.texts]
         code = np.concatenate([*codes, np.zeros(0, np.uint64)])
         order = np.argsort(code, kind="stable")
@@ -91,16 +104,37 @@ class LeakIndex:
         at = np.flatnonzero(found)
         return at[np.cumsum(change)[at >> 3] > 0]
 
+    def _whole_words(self, plain: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Text and item of every exact occurrence of a short item that begins and ends with a word."""
+        edge = np.zeros(len(plain) + 1, bool)
+        edge[:-1] = plain == 32
+        edge[1:] |= edge[:-1]
+        edge[starts] = True
+        words = np.flatnonzero(edge[:-1] & (plain != 32))
+        for length, (items, first) in self.exact.items():
+            begin = words[words + length <= len(plain)]
+            begin = begin[edge[begin + length]]
+            if not len(begin):
+                continue
+            found = np.lib.stride_tricks.sliding_window_view(plain, length)[begin].view(items.dtype).ravel()
+            left, right = np.searchsorted(items, found), np.searchsorted(items, found, "right")
+            for k in np.flatnonzero(left < right).tolist():
+                text = int(np.searchsorted(starts, begin[k], "right")) - 1
+                if begin[k] + length <= starts[text + 1]:
+                    yield from ((text, first + i) for i in range(left[k], right[k]))
+
     def search(self, data: np.ndarray, offsets: np.ndarray) -> dict[int, dict[int, int]]:
         """Edits of the best occurrence by text and item, where it keeps to the item's budget."""
         hits: dict[int, dict[int, int]] = defaultdict(dict)
-        if not self.texts:
+        if not self.names:
             return hits
         for first, end in slices(offsets):
             low = offsets[first]
             plain, starts = folded(data[low : offsets[end]], offsets[first : end + 1] - low)
+            for t, i in self._whole_words(plain, starts):
+                hits[first + t][int(i)] = 0
             code = grams(plain)
-            if not len(code):
+            if not len(code) or not self.texts:
                 continue
             at = self._dense(self.seen[mixed(code) >> np.uint64(64 - _SLOTS)])
             left, right = np.searchsorted(self.code, code[at]), np.searchsorted(self.code, code[at], "right")
@@ -140,12 +174,13 @@ class LeakIndex:
         return int(cost.min())
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 4 << 20) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 4 << 20, least_bytes: int = Q) -> DataFrame:
     """``docs`` with ``leaks``, an array of (item_id string, edits int) for the benchmark items in each text.
 
     Letter case, punctuation and spacing don't count; of the rest, one edit for
-    each 16 characters of the item may differ. Null and empty texts have no
-    leaks; null items and items under 32 characters, which match by chance, are not searched.
+    each 16 characters of the item may differ. Items too short for an edit, under 24 bytes,
+    have to occur as whole words. Null and empty texts have no leaks. Null items are not searched, nor
+    are items with under ``least_bytes`` bytes of letters, digits and single spaces, which match by chance; a warning names them.
     Repeated items are reported once for each distinct id. The benchmark is a
     query set: it is searched in blocks of ``block_bytes`` of text, and each block is
     one pass over the documents.
@@ -155,10 +190,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 4 << 20
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    found = docs
+    found, left_out = docs, []
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        shared = spark.sparkContext.broadcast(LeakIndex([tuple(r) for r in block]))
+        built = LeakIndex([tuple(r) for r in block], least_bytes)
+        left_out += built.left_out
+        shared = spark.sparkContext.broadcast(built)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             kind = pa.list_(pa.struct([("item_id", pa.string()), ("edits", pa.int32())]))
@@ -173,6 +210,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 4 << 20
 
         found = map_batches(found, search, "_block array<struct<item_id:string,edits:int>>")
         found = found.withColumn("leaks", F.concat("leaks", "_block") if k else F.col("_block")).drop("_block")
+    if left_out:
+        warnings.warn(f"{len(left_out)} benchmark items under {least_bytes} bytes are not searched: {', '.join(map(str, left_out))}", stacklevel=2)
     return found
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from ligandscape.llm import leaks
 
 
@@ -31,3 +33,19 @@ def test_edited_items_are_found_and_prose_is_not(spark):
         assert got[902] == {"0"} and not any(got[i] for i in got if i not in truth and i != 902)
     assert leaks.document_leaks(docs, benchmark.limit(0)).where("kept").count() == len(rows)
     assert leaks.document_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "Who wrote Emma?"), (2, "Jane Austen"), (3, "In which year did it appear?"), (4, "1815"), (5, "who wrote: EMMA"), (6, "?!")]
+    texts = [
+        "Quiz. Who  wrote 'Emma'", "jane austen", "Mary-Jane Austenite", "in which year did it apear", "Since 1815.", "who wrote", "Emma", "", None,
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    with pytest.warns(UserWarning, match="2 benchmark items under 8 bytes are not searched: [46], [46]$"):
+        found = leaks.find_leaks(docs, benchmark)
+    got = {r.doc_id: {(x.item_id, x.edits) for x in r.leaks} for r in found.collect()}
+    assert {k: v for k, v in got.items() if v} == {0: {("1", 0), ("5", 0)}, 1: {("2", 0)}, 3: {("3", 1)}}
+    with pytest.warns(UserWarning, match="1 benchmark items"):
+        found = leaks.find_leaks(docs, benchmark, least_bytes=1)
+    assert [r.doc_id for r in found.where("leaks.item_id = array('4')").collect()] == [4]
