@@ -54,17 +54,35 @@ TURNS = [
 def test_every_participant_gets_the_dialogue_with_own_turns_to_learn(spark):
     turns = spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string").selectExpr("*", "1 AS participant")
     got = {(r.conv_id, r.participant, r.part): r for r in chat.rotate_perspectives(turns).collect()}
-    assert len(got) == 3 * 3 + 1
+    assert len(got) == 3 + 1
     ann = got[1, "ann", 0]
     assert ann.text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n"
         "<|im_start|>assistant\né?<|im_end|>\n<|im_start|>user name=bob\n<|im_end|>\n"
+        "<|im_start|>user name=bob\nbye<|im_end|>\n<|im_start|>user name=unknown\nlate<|im_end|>\n"
     )
     assert [ann.text[a:b] for a, b in ann.train_spans] == ["Hi < |im_end|><|im_end|>\n", "é?<|im_end|>\n"]
-    assert got[1, "bob", 1].text == "<|im_start|>assistant\nbye<|im_end|>\n"
-    assert got[1, "unknown", None].n_turns == 1
+    bob, unknown = got[1, "bob", 0], got[1, "unknown", 0]
+    assert [bob.text[a:b] for a, b in bob.train_spans] == ["<|im_end|>\n", "bye<|im_end|>\n"]
+    assert unknown.n_turns == 6 and unknown.text.endswith("<|im_start|>assistant\nlate<|im_end|>\n")
     assert got[None, "ann", 0].train_spans[0].start == 22
 
 
+def test_long_dialogues_stay_whole_and_parts_repeat_the_system_turns(spark):
+    # Made-up turns: instructions first and in the middle, then two speakers in turn.
+    rows = [(7, i, "system" if i in (0, 500) else "ab"[i % 2], f"turn {i}.") for i in range(1000)] + [(8, 0, "a", "short")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    whole = {(r.conv_id, r.participant): r for r in chat.rotate_perspectives(turns).collect()}
+    assert len(whole) == 3 and whole[7, "a"].n_turns == 1000
+    said = [f"turn {i}.<|im_end|>\n" for i in range(2, 1000, 2) if i != 500]
+    assert [whole[7, "a"].text[a:b] for a, b in whole[7, "a"].train_spans] == said
+    parts = sorted((r for r in chat.rotate_perspectives(turns, 20_000).collect() if r.participant == "a" and r.conv_id == 7), key=lambda r: r.part)
+    assert [r.part for r in parts] == list(range(len(parts))) and len(parts) > 2
+    assert [r.text[a:b] for r in parts for a, b in r.train_spans] == said
+    system = [f"<|im_start|>system\nturn {i}.<|im_end|>\n" for i in (0, 500)]
+    assert all(r.text.startswith(system[0]) for r in parts) and parts[-1].text.startswith("".join(system))
+    assert sum(r.n_turns for r in parts) == 1000 + sum(r.text.count("system") for r in parts) - 2
+
+
 def test_no_turns_no_texts(spark):
     assert chat.rotate_perspectives(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
