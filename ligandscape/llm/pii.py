@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -190,11 +191,12 @@ def train_tagger(texts: list[str], spans: list[list[Span]], epochs: int = 10, ra
     return tagger
 
 
-_ACTIVE = re.compile(r"[0-9@]")
+#: What every shape in ``_SHAPES`` has at least one of.
+_ACTIVE = re.compile(r"[0-9@]|\(at\)")
 
 
 def _windows(text: str) -> list[int]:
-    """Starts of overlapping windows that cover every digit and @ with context on both sides."""
+    """Starts of overlapping windows that cover every digit, @ and (at) with context on both sides."""
     starts, covered = [], -1
     at = 0
     while m := _ACTIVE.search(text, at):
@@ -210,7 +212,7 @@ def _windows(text: str) -> list[int]:
 def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 256) -> list[list[Span]]:
     """Spans that the tagger finds in whole texts.
 
-    No kind lacks both digits and @, so stretches without either are not
+    Every kind has digits, @ or (at), so stretches without any of them are not
     decoded. Where windows overlap, each character takes its tag from the window in whose
     middle it lies more; spans are read from the joined tags.
     """
@@ -265,30 +267,56 @@ _SHAPES = {
 
 
 def trimmed(kind: str, text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """The part of a tagged span with the characters of its kind, if it is made of whole words and its digits fit."""
+    """The part of a tagged span with the characters of its kind, if it is made of whole words and its digits fit.
+
+    An e-mail address may begin before the span or end after it, as a window can cut it.
+    """
+    if kind == "email":
+        low, high = max(0, start - _WINDOW), min(len(text), end + _WINDOW)
+        while start > low and text[start - 1] in _LOCAL:
+            start -= 1
+        while end < high and text[end] in _LOCAL:
+            end += 1
     m = _SHAPES[kind].search(text, start, end)
     if not m or text[max(0, m.start() - 1) : m.start()].isalnum() or text[m.end() : m.end() + 1].isalnum():
         return []
     return [m.span()] if valid(kind, m[0].replace(":", ".")) else []
 
 
+def _altered(kind: str, value: str, turn: int) -> str:
+    """A match as people write it past the patterns: no plus sign, colons for the dots of a network address, and for e-mail (at) or no dots after the @."""
+    if kind == "phone":
+        return value[1:]
+    if kind == "ip":
+        return value.replace(".", ":")
+    if kind == "email":
+        name, host = value.split("@")
+        return f"{name}@{host.replace('.', '')}" if turn % 3 == 2 else f"{name}(at){host}"
+    return value
+
+
 def fit_tagger(docs: DataFrame, most_documents: int = 500) -> Tagger:
-    """A tagger from at most ``most_documents`` documents with digits, chosen by hash of the id.
+    """A tagger from at most ``most_documents`` documents with digits or @, chosen by hash of the id.
 
-    Labels are the pattern spans around the digits of these documents. Every third
-    phone number loses its plus sign and every third address its dots, so
-    that the tagger learns the surroundings and the make-up beyond the patterns.
+    Labels are the pattern spans around the digits and @ of these documents. Of each kind, every third that
+    stands alone is altered as in ``_altered``, so that the tagger learns the surroundings and the make-up
+    beyond the patterns. Stretches that have (at) already are left out, as the patterns can't label them.
     """
     near = F.regexp_extract_all("text", F.lit(r"(?s).{0,30}[0-9@].{0,60}"), F.lit(0))
     mark = F.xxhash64(F.col("doc_id").cast("string"), F.lit(9))
-    rows = docs.where(F.col("text").rlike("[0-9]{2}")).select(mark.alias("m"), F.slice(near, 1, 4).alias("near"))
-    texts, spans = [], []
+    rows = docs.where(F.col("text").rlike("[0-9]{2}|@")).select(mark.alias("m"), F.slice(near, 1, 4).alias("near"))
+    texts, spans, seen = [], [], Counter()
     for row in rows.orderBy("m", "near").limit(most_documents).collect():
         for text in row.near:
+            if "(at)" in text:
+                continue
             found = pattern_spans(text)
-            if len(texts) % 3 == 0 and len(found) == 1 and found[0][0] == "phone":
-                _, start, end = found[0]
-                text, found = text[:start] + text[start + 1 :], [("phone", start, end - 1)]
+            if len(found) == 1:
+                kind, start, end = found[0]
+                if seen[kind] % 3 == 0:
+                    new = _altered(kind, text[start:end], seen[kind] // 3)
+                    text, found = text[:start] + new + text[end:], [(kind, start, start + len(new))]
+                seen[kind] += 1
             texts.append(text)
             spans.append([s for s in found if s[2] <= _WINDOW])
     return train_tagger(texts, spans) if texts else Tagger.fresh()

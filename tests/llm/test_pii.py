@@ -43,3 +43,25 @@ def test_the_tagger_adds_what_patterns_miss_and_masks_it(spark):
     masked = {r.doc_id: r.text for r in pii.mask_personal_data(new, tagger).collect()}
     assert masked[2000] is None and masked[2002].endswith("no <email>")
     assert pii.document_personal_data(docs.limit(0)).count() == 0
+
+
+def test_addresses_written_past_the_patterns_are_found_away_from_digits(spark):
+    rng = random.Random(9)
+    word = lambda n=5: "".join(rng.choice("aeinrst") for _ in range(n))
+    prose = lambda n: " ".join(word() for _ in range(n))
+    address = lambda at, dot=".": f"{word()}.{word(rng.randrange(4, 15))}{at}{word(7)}{dot}{rng.choice(['com', 'org', 'net'])}"
+    rows = [(i, f"{prose(6)} {address('@')} {prose(6)}" if i % 2 else f"{prose(6)} {rng.randrange(10, 99)} {prose(6)}") for i in range(800)]
+    tagger = pii.fit_tagger(spark.createDataFrame(rows, "doc_id long, text string"))
+    for at, dot in (("(at)", "."), ("@", "")):
+        held = [address(at, dot) for _ in range(60)]
+        texts = [f"{prose(30)} {a} {prose(30)}" for a in held]
+        _, every = pii.personal_spans(texts, tagger)
+        right = sum([("email", t.index(a), t.index(a) + len(a))] == found for t, a, found in zip(texts, held, every, strict=True))
+        assert right > 0.8 * len(held), (at, right)
+    assert not any(pii.personal_spans([prose(20) + " (at) " + prose(20) for _ in range(20)], tagger)[1])
+
+
+def test_an_address_cut_by_a_window_is_completed():
+    text = "to maria.example(at)institute-of-tests.example.org. Thanks"
+    whole = (3, text.index(". Thanks"))
+    assert pii.trimmed("email", text, 9, 30) == pii.trimmed("email", text, *whole) == [whole]
