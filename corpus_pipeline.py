@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ligandscape.llm import language, leaks, minhash, mixing, pii
-from ligandscape.llm.text import read_corpus
+from ligandscape.llm.text import read_corpus, written
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +46,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages applied to the documents of ``folder``."""
+    """All stages applied to the documents of ``folder``; each result is written before the next stage, so that no stage runs twice."""
     docs = read_corpus(spark, folder)
-    for _, stage in STAGES:
-        docs = stage(spark, docs, folder)
+    for k, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, written(docs) if k else docs, folder)
     return docs
