@@ -148,9 +148,9 @@ def whitened_components(vectors: DataFrame, components: int = 32) -> DataFrame:
     zero = np.zeros(found)
     error = float(np.abs(covariance(result, "whitened", zero, zero, model.n) - np.eye(found)).max())
     shares = F.lit([float(v / model.total_variance) for v in model.variances])
-    return result.select(
-        "vec_id", squared_deviation(F.col("vector"), model).alias("deviation"), F.posexplode("whitened").alias("at", "whitened")
-    ).select(
+    # The deviation comes first, so that it is computed once a vector and not once a component.
+    measured = result.select("vec_id", squared_deviation(F.col("vector"), model).alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
     )
