@@ -38,14 +38,17 @@ def main() -> None:
     parser.add_argument("output")
     args = parser.parse_args()
     spark = build_session()
+    if args.job == "hbond_report":
+        counts, lifetimes = structure.pending_hbonds(spark, args.tables)
+        sinks.write_hbond_series(counts, f"{args.output}/counts", "frame")
+        sinks.write_lifetimes(lifetimes, args.output)
+        spark.stop()
+        return
     df = jobs[args.job](spark, args.tables)
     if args.job == "occupancy_report":
         sinks.write_occupancy_report(df, args.output)
     elif args.job == "decomposition_report":
         sinks.write_decomposition(df, args.output)
-    elif args.job == "hbond_report":
-        sinks.write_hbond_series(df, f"{args.output}/counts", "frame")
-        sinks.write_lifetimes(structure.hbond_lifetimes(spark, args.tables), args.output)
     elif args.job == "rmsf_report":
         sinks.write_fluctuations(df, args.output)
     elif args.job == "trajectory_ingest":

@@ -14,25 +14,26 @@ operators run on either. Types are named from the ligand's side:
 - ``PiStacking``: ring centroids within 0.55 nm with planes within 35 degrees,
   or within 0.65 nm with planes at 50-90 degrees.
 
-Atom pairs come from one periodic neighbour search at the largest atom cutoff;
-rings are reduced to centroid and normal per frame with a ``groupBy``, then
-searched the same way. Ring atoms are taken whole (unwrapped) so a ring split
-by the box edge keeps its shape.
+All types of a frame come from one search for near atoms and one for near
+rings in its snapshot. Molecules must be whole there, so that a ring split by the
+box edge keeps its shape.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ligandscape.functions.pbc import with_nearest_image
-from ligandscape.operators.hbonds import donor_hydrogens
-from ligandscape.operators.neighbors import neighbor_pairs
-
-SYS = ["target", "hit"]
-FRAME = ["target", "hit", "frame"]
+from ligandscape.operators.contacts import (
+    LIGAND, PROTEIN, ROLES, _bonds, _degrees, _images, _is, _joined, _named, close_pairs, donor_hydrogens, donor_lists,
+)
+from ligandscape.operators.snapshots import FRAME, SYS, XYZ, per_row
+from ligandscape.session import ship_package
 
-ATOM_CUTOFF = 0.45
 HBOND_DISTANCE = 0.35
 HBOND_MIN_ANGLE = 130.0
 IONIC_DISTANCE = 0.45
@@ -41,154 +42,122 @@ CATION_PI_DISTANCE = 0.45
 CATION_PI_ANGLE = 30.0
 STACK_PARALLEL = (0.55, 35.0)
 STACK_T_SHAPED = (0.65, 50.0, 90.0)
+TYPES = ("VdWContact", "Hydrophobic", "Cationic", "Anionic", "HBDonor", "HBAcceptor", "PiStacking", "CationPi")
 
 
-def _labels(atoms: DataFrame) -> DataFrame:
-    a = atoms.dropDuplicates([*SYS, "atom_id"])
-    res = F.concat(F.col("resname"), F.col("resid").cast("string"))
-    return a.select(
-        *SYS, "atom_id", "res_index", "roles", "vdw_radius", "element",
-        res.alias("lig_label"),
-        F.when(F.col("chain").isNotNull(), F.concat(res, F.lit("."), F.col("chain"))).otherwise(res).alias("res_label"),
-    )
-
+def topology_lists(atoms: DataFrame, bonds: DataFrame) -> DataFrame:
+    """What a search needs to know of each system, as arrays: radii by atom, hydrogens by donor, and the atoms of every aromatic ring.
 
-def _angle(ax, ay, az, bx, by, bz) -> F.Column:
-    dot = ax * bx + ay * by + az * bz
-    na = F.sqrt(ax * ax + ay * ay + az * az)
-    nb = F.sqrt(bx * bx + by * by + bz * bz)
-    return F.degrees(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot / (na * nb)))))
-
-
-def _has(role: str, side: str) -> F.Column:
-    return F.array_contains(F.col(f"roles_{side}"), role)
-
-
-def atom_contacts(rows: DataFrame, geom: DataFrame, atoms: DataFrame, bonds: DataFrame, ligand: DataFrame, protein: DataFrame) -> DataFrame:
-    """Atom-level interaction types: ``target, hit, frame, lig_res, prot_res, interaction``."""
-    info = _labels(atoms)
-    lig_rows = rows.join(ligand, [*SYS, "atom_id"], "left_semi")
-    prot_rows = rows.join(protein, [*SYS, "atom_id"], "left_semi")
-    widest = atoms.agg(F.max("vdw_radius")).first()[0] or 0.0
-    pairs = neighbor_pairs(lig_rows, prot_rows, geom, max(ATOM_CUTOFF, 2 * widest))
-    la = info.select(*SYS, F.col("atom_id").alias("atom_a"), F.col("lig_label").alias("lig_res"),
-                     F.col("roles").alias("roles_a"), F.col("vdw_radius").alias("vdw_a"))
-    pb = info.select(*SYS, F.col("atom_id").alias("atom_b"), F.col("res_label").alias("prot_res"),
-                     F.col("roles").alias("roles_b"), F.col("vdw_radius").alias("vdw_b"))
-    p = pairs.join(la, [*SYS, "atom_a"]).join(pb, [*SYS, "atom_b"])
-    d = F.col("distance")
-    simple = F.array(
-        F.when(d <= F.col("vdw_a") + F.col("vdw_b"), F.lit("VdWContact")),
-        F.when(_has("hydrophobic", "a") & _has("hydrophobic", "b") & (d <= HYDROPHOBIC_DISTANCE), F.lit("Hydrophobic")),
-        F.when(_has("cation", "a") & _has("anion", "b") & (d <= IONIC_DISTANCE), F.lit("Cationic")),
-        F.when(_has("anion", "a") & _has("cation", "b") & (d <= IONIC_DISTANCE), F.lit("Anionic")),
-    )
-    base = p.select(*FRAME, "lig_res", "prot_res", F.explode(simple).alias("interaction")).filter(
-        F.col("interaction").isNotNull()
-    )
-    # Hydrogen bonds: donor-H-acceptor angle at least 130 degrees.
-    dh = donor_hydrogens(atoms, bonds)
-    hb = p.filter(d <= HBOND_DISTANCE)
-    lig_don = hb.filter(_has("acceptor", "b")).join(
-        dh.withColumnRenamed("donor", "atom_a"), [*SYS, "atom_a"]
-    ).select(*FRAME, "lig_res", "prot_res", "hydrogen", "xa", "ya", "za", "vx", "vy", "vz",
-             F.lit("HBDonor").alias("interaction"))
-    prot_don = hb.filter(_has("acceptor", "a")).join(
-        dh.withColumnRenamed("donor", "atom_b"), [*SYS, "atom_b"]
-    ).select(*FRAME, "lig_res", "prot_res", "hydrogen",
-             F.col("xb").alias("xa"), F.col("yb").alias("ya"), F.col("zb").alias("za"),
-             (-F.col("vx")).alias("vx"), (-F.col("vy")).alias("vy"), (-F.col("vz")).alias("vz"),
-             F.lit("HBAcceptor").alias("interaction"))
-    don = lig_don.unionByName(prot_don)
-    hpos = rows.select(*FRAME, F.col("atom_id").alias("hydrogen"), F.col("x").alias("hx"), F.col("y").alias("hy"), F.col("z").alias("hz"))
-    don = don.join(hpos, [*FRAME, "hydrogen"]).join(geom, FRAME)
-    don = with_nearest_image(don, F.col("hx") - F.col("xa"), F.col("hy") - F.col("ya"), F.col("hz") - F.col("za"), "h")
-    # Angle at H between H->D and H->A: H->D = -DH, H->A = DA - DH.
-    ang = _angle(-F.col("h_x"), -F.col("h_y"), -F.col("h_z"),
-                 F.col("vx") - F.col("h_x"), F.col("vy") - F.col("h_y"), F.col("vz") - F.col("h_z"))
-    hbonds = don.filter(ang >= HBOND_MIN_ANGLE).select(*FRAME, "lig_res", "prot_res", "interaction")
-    return base.unionByName(hbonds)
-
-
-def ring_geometry(whole: DataFrame, atoms: DataFrame, members: DataFrame, side: str) -> DataFrame:
-    """Per frame and aromatic ring of ``members``: centroid and unit normal.
-
-    ``whole`` holds unwrapped coordinates. Ring numbers start anew in every
-    residue, so a ring is named by both. The normal is the longest cross product of
-    the first atom's vector from the centroid with that of another atom, since opposite atoms
-    lie on one line. A ring whose atoms all lie on one line has a null normal.
+    Ring numbers start anew in every residue, so a ring is told by both.
     """
-    info = _labels(atoms)
-    ring_atoms = atoms.dropDuplicates([*SYS, "atom_id"]).join(members, [*SYS, "atom_id"], "left_semi").select(
-        *SYS, "atom_id", F.explode("ring_ids").alias("ring")
-    )
-    label = "lig_label" if side == "lig" else "res_label"
-    j = whole.join(ring_atoms, [*SYS, "atom_id"]).join(info.select(*SYS, "atom_id", "res_index", F.col(label).alias("label")), [*SYS, "atom_id"])
-    per = j.groupBy(*FRAME, "res_index", "ring").agg(
-        F.first("label").alias("label"),
-        F.avg("x").alias("cx"), F.avg("y").alias("cy"), F.avg("z").alias("cz"),
-        F.sort_array(F.collect_list(F.struct("atom_id", "x", "y", "z"))).alias("_pts"),
-    )
-    from_center = lambda p: [p[axis] - F.col(f"c{axis}") for axis in "xyz"]
-    ux, uy, uz = from_center(F.col("_pts")[0])
-
-    def cross(p: F.Column) -> F.Column:
-        vx, vy, vz = from_center(p)
-        nx, ny, nz = uy * vz - uz * vy, uz * vx - ux * vz, ux * vy - uy * vx
-        return F.struct(F.sqrt(nx * nx + ny * ny + nz * nz).alias("norm"), nx.alias("nx"), ny.alias("ny"), nz.alias("nz"))
-
-    longest = per.withColumn("_n", F.array_max(F.transform("_pts", cross)))
-    return longest.select(
-        *FRAME, "res_index", "ring", "label", "cx", "cy", "cz",
-        *[F.try_divide(f"_n.{axis}", "_n.norm").alias(axis) for axis in ("nx", "ny", "nz")],
-    )
-
-
-def ring_contacts(rows: DataFrame, whole: DataFrame, geom: DataFrame, atoms: DataFrame, ligand: DataFrame, protein: DataFrame) -> DataFrame:
-    """Pi-stacking and cation-pi contacts: ``target, hit, frame, lig_res, prot_res, interaction``."""
-    lr = ring_geometry(whole, atoms, ligand, "lig")
-    pr = ring_geometry(whole, atoms, protein, "prot")
-
-    def as_points(rings: DataFrame, offset: int) -> DataFrame:
-        # Negative ids keep ring centroids apart from atom ids and from each other.
-        return rings.select(*FRAME, (-((F.col("res_index").cast("long") * 10_000 + F.col("ring")) * 2 + offset)).alias("atom_id"), "label", F.col("cx").alias("x"),
-                            F.col("cy").alias("y"), F.col("cz").alias("z"), "nx", "ny", "nz")
-
-    lp = as_points(lr, 1).withColumnsRenamed({"label": "lig_res", "nx": "lnx", "ny": "lny", "nz": "lnz"})
-    pp = as_points(pr, 2).withColumnsRenamed({"label": "prot_res", "nx": "pnx", "ny": "pny", "nz": "pnz"})
-    stack = neighbor_pairs(lp, pp, geom, STACK_T_SHAPED[0], ("lig_res", "lnx", "lny", "lnz"), ("prot_res", "pnx", "pny", "pnz"))
-    plane = _angle(F.col("lnx"), F.col("lny"), F.col("lnz"), F.col("pnx"), F.col("pny"), F.col("pnz"))
-    plane = F.least(plane, F.lit(180.0) - plane)
-    stacked = stack.filter(
-        ((F.col("distance") <= STACK_PARALLEL[0]) & (plane <= STACK_PARALLEL[1]))
-        | ((F.col("distance") <= STACK_T_SHAPED[0]) & (plane >= STACK_T_SHAPED[1]) & (plane <= STACK_T_SHAPED[2]))
-    ).select(*FRAME, "lig_res", "prot_res", F.lit("PiStacking").alias("interaction"))
-
-    info = _labels(atoms)
-    cations = atoms.filter(F.array_contains("roles", "cation")).select(*SYS, "atom_id")
-    lig_cat = rows.join(ligand, [*SYS, "atom_id"], "left_semi").join(cations, [*SYS, "atom_id"], "left_semi").join(
-        info.select(*SYS, "atom_id", F.col("lig_label").alias("lig_res")), [*SYS, "atom_id"])
-    prot_cat = rows.join(protein, [*SYS, "atom_id"], "left_semi").join(cations, [*SYS, "atom_id"], "left_semi").join(
-        info.select(*SYS, "atom_id", F.col("res_label").alias("prot_res")), [*SYS, "atom_id"])
-    c1 = neighbor_pairs(lig_cat, pp, geom, CATION_PI_DISTANCE, ("lig_res",), ("prot_res", "pnx", "pny", "pnz"))
-    a1 = _angle(F.col("vx"), F.col("vy"), F.col("vz"), F.col("pnx"), F.col("pny"), F.col("pnz"))
-    c1 = c1.filter(F.least(a1, F.lit(180.0) - a1) <= CATION_PI_ANGLE)
-    c2 = neighbor_pairs(lp, prot_cat, geom, CATION_PI_DISTANCE, ("lig_res", "lnx", "lny", "lnz"), ("prot_res",))
-    a2 = _angle(F.col("vx"), F.col("vy"), F.col("vz"), F.col("lnx"), F.col("lny"), F.col("lnz"))
-    c2 = c2.filter(F.least(a2, F.lit(180.0) - a2) <= CATION_PI_ANGLE)
-    cat = c1.select(*FRAME, "lig_res", "prot_res").unionByName(c2.select(*FRAME, "lig_res", "prot_res")).select(
-        "*", F.lit("CationPi").alias("interaction")
+    atoms = atoms.dropDuplicates([*SYS, "atom_id"])
+    radii = atoms.groupBy(*SYS).agg(F.sort_array(F.collect_list(F.struct("atom_id", F.coalesce("vdw_radius", F.lit(float("-inf"))).alias("r")))).alias("_r"))
+    rings = atoms.select(*SYS, "res_index", "atom_id", F.explode("ring_ids").alias("ring")).groupBy(*SYS).agg(
+        F.sort_array(F.collect_list(F.struct("res_index", "ring", "atom_id"))).alias("_g"))
+    nothing = F.array().cast("array<int>")
+    return radii.join(rings, SYS, "left").join(donor_lists(donor_hydrogens(atoms, bonds)), SYS, "left").select(
+        *SYS, F.col("_r.atom_id").alias("known"), F.col("_r.r").alias("radii"),
+        F.coalesce("_g.res_index", nothing).alias("ring_residues"), F.coalesce("_g.ring", nothing).alias("rings"),
+        F.coalesce("_g.atom_id", nothing).alias("ring_atoms"), F.coalesce("donors", nothing).alias("donors"), F.coalesce("hydrogens", nothing).alias("hydrogens"))
+
+
+def ring_geometry(atom: np.ndarray, place: np.ndarray, residue: np.ndarray, ring: np.ndarray, ring_atoms: np.ndarray) -> tuple:
+    """First atom, centroid and normal of every ring with atoms in the frame.
+
+    ``atom`` (sorted) and ``place`` are the frame's atoms, the rest lists the members of the rings, ring by ring. The normal is the
+    longest cross product of the first atom's vector from the centroid with that of another atom, since
+    opposite atoms lie on one line. A ring whose atoms all lie on one line has no normal.
+    """
+    at = np.searchsorted(atom, ring_atoms)
+    there = at < len(atom)
+    there[there] = atom[at[there]] == ring_atoms[there]
+    at, residue, ring = at[there], residue[there], ring[there]
+    starts = np.flatnonzero(np.concatenate([[True], (residue[1:] != residue[:-1]) | (ring[1:] != ring[:-1])])) if len(at) else at
+    centers, normals = np.zeros((len(starts), 3)), np.full((len(starts), 3), np.nan)
+    for k, members in enumerate(np.split(at, starts[1:]) if len(at) else ()):
+        centers[k] = place[members].mean(0)
+        away = place[members] - centers[k]
+        cross = np.cross(away[0], away)
+        length = np.sqrt((cross**2).sum(1))
+        if length.max() > 0:
+            normals[k] = cross[length.argmax()] / length.max()
+    return at[starts], centers, normals
+
+
+def _plane_angle(u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Angle between two lines, 0 to 90 degrees; NaN where a ring has no normal."""
+    angle = _degrees(u, v)
+    return np.minimum(angle, 180 - angle)
+
+
+def _atom_contacts(atom, flags, box, place, radii, donors, hydrogens) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Type, ligand atoms and protein atoms (as places in the frame) of all contacts between single atoms."""
+    lig, prot = (np.flatnonzero(_is(flags, g)) for g in (LIGAND, PROTEIN))
+    if not len(lig) or not len(prot):
+        return
+    widest = max(HYDROPHOBIC_DISTANCE, IONIC_DISTANCE, HBOND_DISTANCE, radii[lig].max() + radii[prot].max())
+    i, j, away = close_pairs(place[lig], place[prot], box, widest)
+    i, j, distance = lig[i], prot[j], np.sqrt((away**2).sum(1))
+    role = lambda name, at: _is(flags[at], ROLES[name])
+    for name, held in {
+        "VdWContact": distance <= radii[i] + radii[j],
+        "Hydrophobic": role("hydrophobic", i) & role("hydrophobic", j) & (distance <= HYDROPHOBIC_DISTANCE),
+        "Cationic": role("cation", i) & role("anion", j) & (distance <= IONIC_DISTANCE),
+        "Anionic": role("anion", i) & role("cation", j) & (distance <= IONIC_DISTANCE),
+    }.items():
+        yield name, i[held], j[held]
+    near = distance <= HBOND_DISTANCE
+    for name, donor, acceptor, vector in (("HBDonor", i, j, away), ("HBAcceptor", j, i, -away)):
+        held = near & role("acceptor", acceptor)
+        pair, _, to_hydrogen = _bonds(atom, place, box, donor[held], acceptor[held], vector[held], donors, hydrogens)
+        straight = _degrees(-to_hydrogen, vector[held][pair] - to_hydrogen) >= HBOND_MIN_ANGLE
+        yield name, i[held][pair[straight]], j[held][pair[straight]]
+
+
+def _ring_contacts(flags, box, place, first, centers, normals) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The same for contacts of aromatic rings; a ring is named by its first atom."""
+    lig, prot = (np.flatnonzero(_is(flags[first], g)) for g in (LIGAND, PROTEIN))
+    i, j, away = close_pairs(centers[lig], centers[prot], box, max(STACK_PARALLEL[0], STACK_T_SHAPED[0]))
+    distance, plane = np.sqrt((away**2).sum(1)), _plane_angle(normals[lig[i]], normals[prot[j]])
+    stacked = (distance <= STACK_PARALLEL[0]) & (plane <= STACK_PARALLEL[1])
+    stacked |= (distance <= STACK_T_SHAPED[0]) & (plane >= STACK_T_SHAPED[1]) & (plane <= STACK_T_SHAPED[2])
+    yield "PiStacking", first[lig[i[stacked]]], first[prot[j[stacked]]]
+    for side, rings in ((LIGAND, prot), (PROTEIN, lig)):
+        cations = np.flatnonzero(_is(flags, side) & _is(flags, ROLES["cation"]))
+        i, j, away = close_pairs(place[cations], centers[rings], box, CATION_PI_DISTANCE)
+        above = _plane_angle(away, normals[rings[j]]) <= CATION_PI_ANGLE
+        cation, ring = cations[i[above]], first[rings[j[above]]]
+        yield "CationPi", *((cation, ring) if side == LIGAND else (ring, cation))
+
+
+def interaction_fingerprint(snaps: DataFrame, atoms: DataFrame, bonds: DataFrame) -> DataFrame:
+    """All interaction types per frame: ``target, hit, frame, ligand, residue, interaction`` (distinct).
+
+    ``snaps`` hold whole molecules, with the ligand as group 0, the protein as group 1 and roles among the flags.
+    """
+    ship_package(snaps.sparkSession)
+
+    def search(batch: pa.RecordBatch, rows: Iterator) -> Iterator[pa.RecordBatch]:
+        found = []
+        for k, (atom, flags, box, known, radii, residue, ring, ring_atoms, donors, hydrogens, *place) in enumerate(rows):
+            place = np.stack(place, axis=1)
+            rings = ring_geometry(atom, place, residue, ring, ring_atoms)
+            contacts = [
+                *_atom_contacts(atom, flags, box, place, radii[np.searchsorted(known, atom)], donors, hydrogens),
+                *_ring_contacts(flags, box, place, *rings),
+            ]
+            for name, i, j in contacts:
+                found.append((np.full(len(i), k), atom[i], atom[j], np.full(len(i), TYPES.index(name), np.int32)))
+        row, a, b, kind = _joined(found, (int, np.int32, np.int32, np.int32))
+        yield _named(batch, row, atom_a=a, atom_b=b, kind=kind)
+
+    names = ("atom_id", "flags", "box", "known", "radii", "ring_residues", "rings", "ring_atoms", "donors", "hydrogens", *XYZ)
+    contacts = snaps.join(topology_lists(atoms, bonds), SYS).mapInArrow(
+        per_row(search, names), "target string, hit string, frame int, atom_a int, atom_b int, kind int")
+    label = F.concat("resname", F.col("resid").cast("string"))
+    labels = atoms.dropDuplicates([*SYS, "atom_id"]).select(*SYS, "atom_id", label.alias("ligand"), F.concat_ws(".", label, "chain").alias("residue"))
+    return (
+        contacts.join(labels.select(*SYS, F.col("atom_id").alias("atom_a"), "ligand"), [*SYS, "atom_a"])
+        .join(labels.select(*SYS, F.col("atom_id").alias("atom_b"), "residue"), [*SYS, "atom_b"])
+        .select(*FRAME, "ligand", "residue", F.array(*map(F.lit, TYPES))[F.col("kind")].alias("interaction")).distinct()
     )
-    return stacked.unionByName(cat)
-
-
-def interaction_fingerprint(
-    rows: DataFrame, whole: DataFrame, geom: DataFrame, atoms: DataFrame, bonds: DataFrame,
-    ligand: DataFrame, protein: DataFrame,
-) -> DataFrame:
-    """All interaction types per frame: ``target, hit, frame, ligand, residue, interaction`` (distinct)."""
-    a = atom_contacts(rows, geom, atoms, bonds, ligand, protein)
-    r = ring_contacts(rows, whole, geom, atoms, ligand, protein)
-    return a.unionByName(r).select(
-        *FRAME, F.col("lig_res").alias("ligand"), F.col("prot_res").alias("residue"), "interaction"
-    ).distinct()

@@ -1,26 +1,8 @@
-"""Least-squares superposition of frames, deviations and fluctuations.
-
-The fit of a frame onto a reference only needs the mass-weighted centroids
-and the 3x3 cross-moment matrix of the fit atoms, which Spark sums per frame
-(partial aggregation, no per-frame collection). Only those nine numbers per
-frame go through Python, where a batched SVD (Kabsch) turns them into a
-proper rotation. The rotation is joined back and applied as expressions.
-"""
+"""Least-squares rotation of one set of points onto another."""
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
-
-from ligandscape.session import ship_package
-
-FRAME = ["target", "hit", "frame"]
-SYS = ["target", "hit"]
-_AX = ("x", "y", "z")
 
 
 def kabsch(h: np.ndarray) -> np.ndarray:
@@ -39,89 +21,3 @@ def kabsch(h: np.ndarray) -> np.ndarray:
     diag[:, 1, 1] = 1.0
     diag[:, 2, 2] = d
     return v @ diag @ ut
-
-
-@pandas_udf(T.ArrayType(T.DoubleType()))
-def _rotation(*cols: pd.Series) -> pd.Series:
-    h = np.stack([c.to_numpy(dtype=float) for c in cols], axis=1).reshape(-1, 3, 3)
-    r = kabsch(h).reshape(-1, 9)
-    return pd.Series(list(r))
-
-
-def fit_transforms(fit_rows: DataFrame, reference: DataFrame) -> DataFrame:
-    """Per frame holding every reference atom: rotation ``r`` (9 values, row-major) and centroids.
-
-    ``fit_rows``: ``target, hit, frame, atom_id, x, y, z, mass`` (no repeats);
-    ``reference``: ``target, hit, atom_id, rx, ry, rz`` of the fit atoms.
-    Returns ``target, hit, frame, r, c0..c2, q0..q2`` such that a fitted point
-    is ``R (p - c) + q``.
-    """
-    ship_package(fit_rows.sparkSession)
-    need = reference.groupBy(*SYS).agg(F.count("*").alias("_need"))
-    j = fit_rows.join(reference, [*SYS, "atom_id"])
-    m = F.col("mass")
-    sums = [F.count("*").alias("_n"), F.sum(m).alias("_m")]
-    sums += [F.sum(m * F.col(a)).alias(f"_s{a}") for a in _AX]
-    sums += [F.sum(m * F.col("r" + a)).alias(f"_r{a}") for a in _AX]
-    sums += [F.sum(m * F.col(a) * F.col("r" + b)).alias(f"_x{a}{b}") for a in _AX for b in _AX]
-    per = j.groupBy(*FRAME).agg(*sums).join(need, SYS).filter(F.col("_n") == F.col("_need"))
-    c = {a: F.col(f"_s{a}") / F.col("_m") for a in _AX}
-    q = {a: F.col(f"_r{a}") / F.col("_m") for a in _AX}
-    h = [F.col(f"_x{a}{b}") - F.col("_m") * c[a] * q[b] for a in _AX for b in _AX]
-    return per.select(
-        *FRAME,
-        _rotation(*h).alias("r"),
-        *[c[a].alias(f"c{i}") for i, a in enumerate(_AX)],
-        *[q[a].alias(f"q{i}") for i, a in enumerate(_AX)],
-    )
-
-
-def apply_transforms(rows: DataFrame, transforms: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Apply per-frame fits to ``rows`` (``target, hit, frame, atom_id, x, y, z``); frames without a fit drop out."""
-    j = rows.join(transforms, FRAME)
-    p = [F.col(a) - F.col(f"c{i}") for i, a in enumerate(_AX)]
-    out = []
-    for i, a in enumerate(_AX):
-        rot = F.col("r")[3 * i] * p[0] + F.col("r")[3 * i + 1] * p[1] + F.col("r")[3 * i + 2] * p[2]
-        out.append((rot + F.col(f"q{i}")).alias(a))
-    return j.select(*FRAME, "atom_id", *keep, *out)
-
-
-def reference_positions(rows: DataFrame, ref_frames: DataFrame) -> DataFrame:
-    """``target, hit, atom_id, rx, ry, rz`` of ``rows`` in each system's reference frame."""
-    return rows.join(ref_frames.select(*FRAME), FRAME, "left_semi").select(
-        *SYS, "atom_id", *[F.col(a).alias("r" + a) for a in _AX]
-    )
-
-
-def superpose(fit_rows: DataFrame, out_rows: DataFrame, ref_frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Fit every frame's ``fit_rows`` onto the reference frame and move ``out_rows`` with it."""
-    reference = reference_positions(fit_rows, ref_frames)
-    return apply_transforms(out_rows, fit_transforms(fit_rows, reference), keep)
-
-
-def rmsd(fitted: DataFrame, reference: DataFrame) -> DataFrame:
-    """Mass-weighted RMSD per frame holding every reference atom.
-
-    ``fitted``: ``target, hit, frame, atom_id, x, y, z, mass``;
-    ``reference``: ``target, hit, atom_id, rx, ry, rz``.
-    """
-    need = reference.groupBy(*SYS).agg(F.count("*").alias("_need"))
-    j = fitted.join(reference, [*SYS, "atom_id"])
-    d2 = sum((F.col(a) - F.col("r" + a)) ** 2 for a in _AX)
-    per = j.groupBy(*FRAME).agg(
-        F.count("*").alias("_n"),
-        F.sum(F.col("mass") * d2).alias("_w"),
-        F.sum("mass").alias("_m"),
-    )
-    return per.join(need, SYS).filter(F.col("_n") == F.col("_need")).select(
-        *FRAME, F.sqrt(F.col("_w") / F.col("_m")).alias("rmsd")
-    )
-
-
-def fluctuations(fitted: DataFrame) -> DataFrame:
-    """Per atom over frames: ``msf`` = mean |r - mean r|^2 and ``rmsf`` = its root."""
-    per = fitted.groupBy(*SYS, "atom_id").agg(
-        (F.var_pop("x") + F.var_pop("y") + F.var_pop("z")).alias("msf")
-    )
-    return per.withColumn("rmsf", F.sqrt(F.greatest(F.col("msf"), F.lit(0.0))))

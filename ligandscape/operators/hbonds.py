@@ -1,10 +1,4 @@
-"""Protein-ligand hydrogen bonds from coordinates: geometry, counts, lifetimes and occupancy.
-
-A bond is a donor D with a covalently bonded hydrogen H and an acceptor A,
-D and A in different groups (either direction), with the minimum-image D-A
-distance within ``distance`` and the angle between D->H and D->A within
-``angle`` degrees. Only polar atoms enter the neighbour search.
-"""
+"""Protein-ligand hydrogen bonds of a trajectory: the bonds of every frame, their counts, lifetimes and occupancy."""
 
 from __future__ import annotations
 
@@ -12,83 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ligandscape import config
-from ligandscape.operators.neighbors import FRAME, neighbor_pairs
+from ligandscape.operators.contacts import ROLES, donor_hydrogens, donor_lists, hydrogen_bonds, with_roles
 from ligandscape.operators.runs import consecutive_runs
-from ligandscape.functions.pbc import with_nearest_image
-
-SYS = ["target", "hit"]
+from ligandscape.operators.snapshots import FRAME, SYS, group_flags, snapshots
+from ligandscape.session import stored
 
 
-def donor_hydrogens(atoms: DataFrame, bonds: DataFrame) -> DataFrame:
-    """``target, hit, donor, hydrogen`` for every donor atom and each hydrogen bonded to it."""
-    both = bonds.select(*SYS, F.col("atom_a").alias("u"), F.col("atom_b").alias("v")).unionByName(
-        bonds.select(*SYS, F.col("atom_b").alias("u"), F.col("atom_a").alias("v"))
-    ).distinct()
-    atoms = atoms.dropDuplicates([*SYS, "atom_id"])
-    donors = atoms.filter(F.array_contains("roles", "donor")).select(*SYS, F.col("atom_id").alias("u"))
-    hydrogens = atoms.filter(F.col("element") == "H").select(*SYS, F.col("atom_id").alias("v"))
-    return both.join(donors, [*SYS, "u"], "left_semi").join(hydrogens, [*SYS, "v"], "left_semi").select(
-        *SYS, F.col("u").alias("donor"), F.col("v").alias("hydrogen")
-    )
-
+def trajectory_hbonds(coords: DataFrame, frames: DataFrame, atoms: DataFrame, bonds: DataFrame, docs: DataFrame) -> DataFrame:
+    """Hydrogen bonds between ligand and protein in every frame of ``coords``, see ``contacts.hydrogen_bonds``.
 
-def _polar(atoms: DataFrame, members: DataFrame, dh: DataFrame) -> DataFrame:
-    """Group atoms that can donate (with a bonded H) or accept, with their roles as flags."""
-    atoms = atoms.dropDuplicates([*SYS, "atom_id"])
-    has_h = dh.select(*SYS, F.col("donor").alias("atom_id")).distinct().withColumn("_dh", F.lit(True))
-    roles = atoms.join(members, [*SYS, "atom_id"], "left_semi").join(has_h, [*SYS, "atom_id"], "left").select(
-        *SYS, "atom_id",
-        F.coalesce("_dh", F.lit(False)).alias("is_donor"),
-        F.array_contains("roles", "acceptor").alias("is_acceptor"),
-    )
-    return roles.filter(F.col("is_donor") | F.col("is_acceptor"))
-
-
-def hydrogen_bonds(
-    rows: DataFrame,
-    geom: DataFrame,
-    atoms: DataFrame,
-    bonds: DataFrame,
-    group_a: DataFrame,
-    group_b: DataFrame,
-    distance: float = config.HBOND_DISTANCE,
-    angle: float = config.HBOND_ANGLE,
-) -> DataFrame:
-    """Every hydrogen bond per frame: ``target, hit, frame, donor, hydrogen, acceptor, distance, angle``.
-
-    ``rows`` are trajectory rows without repeats; ``group_a`` and ``group_b``
-    are ``(target, hit, atom_id)`` memberships (for example ligand and receptor).
+    Only atoms that can take part are read into the frames: acceptors, donors with a hydrogen, and these hydrogens.
     """
-    dh = donor_hydrogens(atoms, bonds)
-    pa = _polar(atoms, group_a, dh)
-    pb = _polar(atoms, group_b, dh)
-    a = rows.join(pa, [*SYS, "atom_id"]).withColumnsRenamed({"is_donor": "a_don", "is_acceptor": "a_acc"})
-    b = rows.join(pb, [*SYS, "atom_id"]).withColumnsRenamed({"is_donor": "b_don", "is_acceptor": "b_acc"})
-    pairs = neighbor_pairs(a, b, geom, distance, ("a_don", "a_acc"), ("b_don", "b_acc"))
-    # Orient each pair as donor -> acceptor; a pair can hold in both directions.
-    ab = pairs.filter(F.col("a_don") & F.col("b_acc")).select(
-        *FRAME, F.col("atom_a").alias("donor"), F.col("atom_b").alias("acceptor"),
-        F.col("xa").alias("dx"), F.col("ya").alias("dy"), F.col("za").alias("dz"),
-        "vx", "vy", "vz", "distance",
-    )
-    ba = pairs.filter(F.col("b_don") & F.col("a_acc")).select(
-        *FRAME, F.col("atom_b").alias("donor"), F.col("atom_a").alias("acceptor"),
-        F.col("xb").alias("dx"), F.col("yb").alias("dy"), F.col("zb").alias("dz"),
-        (-F.col("vx")).alias("vx"), (-F.col("vy")).alias("vy"), (-F.col("vz")).alias("vz"), "distance",
-    )
-    da = ab.unionByName(ba)
-    da = da.join(dh, [*SYS, "donor"])
-    hpos = rows.join(dh.select(*SYS, F.col("hydrogen").alias("atom_id")).distinct(), [*SYS, "atom_id"], "left_semi")
-    hpos = hpos.select(*FRAME, F.col("atom_id").alias("hydrogen"), F.col("x").alias("hx"), F.col("y").alias("hy"), F.col("z").alias("hz"))
-    tri = da.join(hpos, [*FRAME, "hydrogen"]).join(geom, FRAME)
-    tri = with_nearest_image(tri, F.col("hx") - F.col("dx"), F.col("hy") - F.col("dy"), F.col("hz") - F.col("dz"), "h")
-    dot = F.col("h_x") * F.col("vx") + F.col("h_y") * F.col("vy") + F.col("h_z") * F.col("vz")
-    cosang = dot / (F.sqrt("h_d2") * F.col("distance"))
-    ang = F.degrees(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosang))))
-    out = tri.withColumn("angle", ang).filter(F.col("angle") <= angle)
-    return out.select(*FRAME, "donor", "hydrogen", "acceptor", "distance", "angle").dropDuplicates(
-        [*FRAME, "donor", "hydrogen", "acceptor"]
-    )
+    links = donor_hydrogens(atoms, bonds)
+    hydrogens = links.select(*SYS, F.col("hydrogen").alias("atom_id"), F.lit(True).alias("_hydrogen")).distinct()
+    members = with_roles(group_flags(docs, (config.GROUP_LIGAND, config.GROUP_PROTEIN)), atoms).join(hydrogens, [*SYS, "atom_id"], "left")
+    polar = F.col("flags").bitwiseAND((1 << ROLES["acceptor"]) | (1 << ROLES["donor"])) > 0
+    members = stored(members.where(polar | F.col("_hydrogen")).drop("_hydrogen"))
+    return hydrogen_bonds(snapshots(coords, frames, atoms, members, 2, whole="no"), donor_lists(links))
 
 
 def hbond_counts(bonds_per_frame: DataFrame, frame_list: DataFrame) -> DataFrame:

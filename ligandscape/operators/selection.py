@@ -31,25 +31,8 @@ def clean_coords(coords: DataFrame) -> DataFrame:
     return coords.repartition(*SYS, "frame").dropDuplicates(COORD_KEY)
 
 
-def group_trajectory(coords: DataFrame, members: DataFrame) -> DataFrame:
-    """Distinct trajectory rows of the atoms in ``members``."""
-    return clean_coords(coords.join(members, [*SYS, "atom_id"], "left_semi"))
-
-
 def reference_frames(frames: DataFrame, time_ps: float = 0.0) -> DataFrame:
     """The frame nearest ``time_ps`` per system, ties to the lower frame: ``target, hit, frame, time_ps``."""
     key = F.struct(F.abs(F.col("time_ps") - F.lit(float(time_ps))).alias("d"), F.col("frame").alias("f"))
     best = frames.groupBy(*SYS).agg(F.min_by(F.struct("frame", "time_ps"), key).alias("r"))
     return best.select(*SYS, F.col("r.frame").alias("frame"), F.col("r.time_ps").alias("time_ps"))
-
-
-def frames_with_all(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """``(target, hit, frame)`` whose rows contain every member atom of their system.
-
-    ``rows`` must be free of repeats.
-    """
-    need = members.groupBy(*SYS).agg(F.count("*").alias("_need"))
-    have = rows.join(members, [*SYS, "atom_id"], "left_semi").groupBy(*SYS, "frame").agg(
-        F.count("*").alias("_have")
-    )
-    return have.join(need, SYS).filter(F.col("_have") == F.col("_need")).select(*SYS, "frame")

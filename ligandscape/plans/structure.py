@@ -1,35 +1,42 @@
 """Trajectory jobs: contacts and hydrogen bonds from coordinates, fitting, fluctuations and landscapes.
 
-Coordinates are cut to the atoms a job needs before the first shuffle, and
-repeats are removed in the same hash partitioning by ``(target, hit, frame)``
-that the per-frame work then reuses. A long lead system is spread over its
-frames, never gathered into one task.
+Coordinates are cut to the atoms a job needs, shuffled once into blocks of
+frames and packed into one row per frame (``operators.snapshots``). All later
+steps work on these rows, so a long lead system stays spread over its blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ligandscape import config
-from ligandscape.functions.pbc import with_nearest_image
-from ligandscape.operators import fingerprint, fitting, hbonds, landscape, pca
+from ligandscape.operators import contacts, fingerprint, hbonds, landscape, pca
 from ligandscape.operators import occupancy as occ
-from ligandscape.operators.neighbors import frame_geometry, neighbor_pairs as pair_search
 from ligandscape.operators.selection import (
     clean_coords,
     frame_table,
-    frames_with_all,
     group_members,
     reference_frames,
 )
-from ligandscape.operators.unwrap import unwrap_molecules as unwrap
+from ligandscape.operators.pockets import pocket_distances, starting_pockets
+from ligandscape.operators.snapshots import (
+    atom_rows,
+    fitted,
+    fluctuations,
+    frame_sums,
+    group_flags,
+    has_group,
+    reference_snapshots,
+    snapshots,
+)
 from ligandscape.plans.common import SYS, configured
 from ligandscape.plans.files import hbond_xvg_report
 from ligandscape.plans.occupancy import eligible_systems
-from ligandscape.session import work_dir
+from ligandscape.session import stored
 from ligandscape.sources import catalog
 from ligandscape.sources.tables import Campaign
 
@@ -81,6 +88,11 @@ def trajectory_ingest(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- distances
 
 
+def _raw_snapshots(c: Campaign, group_a: int, group_b: int) -> DataFrame:
+    """Snapshots of two index groups with positions as they were saved."""
+    return snapshots(c.coords, c.frames, c.atoms, group_flags(c.text_files, (group_a, group_b)), 2, whole="no")
+
+
 def neighbor_pairs(
     spark: SparkSession,
     root: str,
@@ -90,11 +102,7 @@ def neighbor_pairs(
 ) -> DataFrame:
     """Per frame, every (group_a atom, group_b atom) pair within ``cutoff`` under periodic boundaries."""
     c = Campaign(spark, root)
-    docs = c.text_files
-    a = _rows(c, group_members(docs, group_a))
-    b = _rows(c, group_members(docs, group_b))
-    pairs = pair_search(a, b, frame_geometry(c.frames), cutoff)
-    return pairs.select(*FRAME, "atom_a", "atom_b", "distance")
+    return contacts.neighbor_pairs(_raw_snapshots(c, group_a, group_b), cutoff)
 
 
 def ligand_residue_min_distance(
@@ -104,18 +112,15 @@ def ligand_residue_min_distance(
 ) -> DataFrame:
     """Per frame and protein residue near the ligand: the shortest ligand-residue atom distance."""
     c = Campaign(spark, root)
-    docs = c.text_files
-    a = _rows(c, group_members(docs, config.GROUP_LIGAND))
-    b = _rows(c, group_members(docs, config.GROUP_PROTEIN))
-    pairs = pair_search(a, b, frame_geometry(c.frames), cutoff)
+    pairs = contacts.neighbor_pairs(_raw_snapshots(c, config.GROUP_LIGAND, config.GROUP_PROTEIN), cutoff)
     info = c.atoms.dropDuplicates([*SYS, "atom_id"]).select(
         *SYS, F.col("atom_id").alias("atom_b"), "res_index", "resname", "resid", "chain"
     )
     per = pairs.join(info, [*SYS, "atom_b"]).groupBy(*FRAME, "res_index").agg(
         F.min("distance").alias("min_distance"),
-        F.first("resname").alias("resname"),
-        F.first("resid").alias("resid"),
-        F.first("chain").alias("chain"),
+        F.min("resname").alias("resname"),
+        F.min("resid").alias("resid"),
+        F.min("chain").alias("chain"),
     )
     return per.select(*FRAME, "res_index", "resname", "resid", "chain", "min_distance")
 
@@ -123,26 +128,10 @@ def ligand_residue_min_distance(
 # ---------------------------------------------------------------- hydrogen bonds
 
 
-def _hbond_rows(c: Campaign, systems: DataFrame | None = None):
-    """H-bond triples per frame. The per-system dimension tables (group members,
-    donor hydrogens, polar atoms; sized by the topology, not the trajectory) and the
-    per-frame box table are checkpointed first, which keeps the coordinate plan small."""
-    work_dir(c.spark)
-    docs = c.text_files
-    rec = group_members(docs, config.GROUP_PROTEIN).checkpoint()
-    lig = group_members(docs, config.GROUP_LIGAND).checkpoint()
-    coords = c.coords
-    if systems is not None:
-        coords = coords.join(systems, SYS, "left_semi")
-    atoms = c.atoms.dropDuplicates([*SYS, "atom_id"]).checkpoint()
-    bonds = c.bonds.checkpoint()
-    dh = hbonds.donor_hydrogens(atoms, bonds).checkpoint()
-    polar = atoms.filter(F.array_contains("roles", "acceptor")).select(*SYS, "atom_id").unionByName(
-        dh.select(*SYS, F.col("donor").alias("atom_id"))
-    ).unionByName(dh.select(*SYS, F.col("hydrogen").alias("atom_id")))
-    rows = clean_coords(coords.join(polar.distinct(), [*SYS, "atom_id"], "left_semi"))
-    geom = frame_geometry(c.frames).checkpoint()
-    return hbonds.hydrogen_bonds(rows, geom, atoms, bonds, lig, rec)
+def _hbond_rows(c: Campaign, systems: DataFrame | None = None) -> DataFrame:
+    """Hydrogen bonds of every frame, of the given systems alone if there are any."""
+    coords = c.coords if systems is None else c.coords.join(systems, SYS, "left_semi")
+    return hbonds.trajectory_hbonds(coords, c.frames, c.atoms, c.bonds, c.text_files)
 
 
 def hydrogen_bonds(spark: SparkSession, root: str) -> DataFrame:
@@ -158,11 +147,22 @@ def hbond_report(
     campaign_root: str = config.CAMPAIGN_ROOT,
 ) -> DataFrame:
     """Per frame of each system without an H-bond result: number of protein-ligand H-bonds, time in ns."""
+    return pending_hbonds(spark, root, targets, prefix, campaign_root)[0]
+
+
+def pending_hbonds(
+    spark: SparkSession,
+    root: str,
+    targets: Sequence[str] = config.TARGETS,
+    prefix: str = config.HIT_PREFIX,
+    campaign_root: str = config.CAMPAIGN_ROOT,
+) -> tuple[DataFrame, DataFrame]:
+    """Counts per frame and bond lifetimes of the systems without an H-bond result, from one search."""
     c = Campaign(spark, root)
     done = catalog.result_markers(c.system_files, "hbonds", campaign_root)
     frames = configured(_frame_times(c), targets, prefix).join(done, SYS, "left_anti")
-    systems = frames.select(*SYS).distinct()
-    return hbonds.hbond_counts(_hbond_rows(c, systems), frames)
+    found = stored(_hbond_rows(c, frames.select(*SYS).distinct()))
+    return hbonds.hbond_counts(found, frames), hbonds.hbond_lifetimes(found)
 
 
 def hbond_lifetimes(spark: SparkSession, root: str) -> DataFrame:
@@ -196,83 +196,87 @@ def hbond_xvg_agreement(
 # ---------------------------------------------------------------- unwrapping and fitting
 
 
-def unwrap_molecules(spark: SparkSession, root: str) -> DataFrame:
-    """Every molecule made whole in each frame and placed in the image nearest the box centre."""
-    c = Campaign(spark, root)
-    out = unwrap(_rows(c), c.atoms, frame_geometry(c.frames), compact=True)
-    return out.select(*FRAME, "atom_id", *XYZ)
+def _snapshots(
+    c: Campaign, groups: Sequence[int], systems: DataFrame | None = None, whole: str = "molecules", compact: bool = True
+) -> DataFrame:
+    """Snapshots of the atoms in numbered index groups, stored for the steps that read them: the only pass over the coordinates."""
+    members = group_flags(c.text_files, groups)
+    if systems is not None:
+        members = members.join(systems, SYS, "left_semi")
+    return stored(snapshots(c.coords, c.frames, c.atoms, members, len(groups), whole, compact))
 
 
-def _unwrapped(c: Campaign) -> DataFrame:
-    work_dir(c.spark)
-    return unwrap(_rows(c), c.atoms, frame_geometry(c.frames).checkpoint(), compact=True)
+def _at_start(c: Campaign, snaps: DataFrame) -> DataFrame:
+    """Each system's snapshot nearest t = 0, the reference of the fits."""
+    return snaps.join(reference_frames(frame_table(c.frames), 0.0).select(*FRAME), FRAME, "left_semi")
 
 
-def _fit_setup(c: Campaign, fit_group: int = config.GROUP_BACKBONE):
-    """Whole, compact coordinates; fit rows of ``fit_group``; per-frame fits onto the frame nearest t = 0."""
-    docs = c.text_files
-    whole = _unwrapped(c)
-    fit_rows = whole.join(group_members(docs, fit_group).checkpoint(), [*SYS, "atom_id"], "left_semi")
-    ref = fitting.reference_positions(fit_rows, reference_frames(frame_table(c.frames), 0.0))
-    transforms = fitting.fit_transforms(fit_rows, ref)
-    return whole, fit_rows, ref, transforms
+def unwrap_molecules(spark: SparkSession, root: str) -> DataFrame:
+    """Every molecule made whole in each frame and placed in the image nearest the box centre."""
+    c = Campaign(spark, root)
+    return atom_rows(snapshots(c.coords, c.frames, c.atoms))
 
 
 def superpose_frames(spark: SparkSession, root: str) -> DataFrame:
     """Every frame of the complex fitted by its backbone onto the frame nearest t = 0."""
     c = Campaign(spark, root)
-    whole, _, _, transforms = _fit_setup(c)
-    out_rows = whole.join(group_members(c.text_files, config.GROUP_COMPLEX), [*SYS, "atom_id"], "left_semi")
-    return fitting.apply_transforms(out_rows, transforms).select(*FRAME, "atom_id", *XYZ)
+    snaps = _snapshots(c, (config.GROUP_BACKBONE, config.GROUP_COMPLEX))
+    return atom_rows(fitted(snaps, _at_start(c, snaps), 0, keep=1))
 
 
 def backbone_rmsd(spark: SparkSession, root: str) -> DataFrame:
     """Per frame: backbone RMSD from the reference frame after fitting."""
     c = Campaign(spark, root)
-    _, fit_rows, ref, transforms = _fit_setup(c)
-    fitted = fitting.apply_transforms(fit_rows, transforms, keep=("mass",))
-    return fitting.rmsd(fitted, ref).join(_frame_times(c), FRAME).select(*FRAME, "time_ps", "rmsd")
+    snaps = _snapshots(c, (config.GROUP_BACKBONE,))
+    return fitted(snaps, _at_start(c, snaps), 0, measure=0).select(*FRAME, "time_ps", "rmsd")
 
 
 def ligand_rmsd(spark: SparkSession, root: str) -> DataFrame:
     """Per frame: ligand RMSD from its reference pose once the backbone is superposed."""
     c = Campaign(spark, root)
-    whole, _, _, transforms = _fit_setup(c)
-    lig = whole.join(group_members(c.text_files, config.GROUP_LIGAND), [*SYS, "atom_id"], "left_semi")
-    ref = fitting.reference_positions(lig, reference_frames(frame_table(c.frames), 0.0))
-    fitted = fitting.apply_transforms(lig, transforms, keep=("mass",))
-    return fitting.rmsd(fitted, ref).join(_frame_times(c), FRAME).select(*FRAME, "time_ps", "rmsd")
-
-
-def _group_fit_on_frame0(c: Campaign, group: int, targets, prefix) -> DataFrame:
-    """Group atoms made whole within the group, fitted onto frame 0, over frames holding every group atom."""
-    members = configured(group_members(c.text_files, group), targets, prefix)
-    rows = _rows(c, members)
-    complete = frames_with_all(rows, members)
-    rows = rows.join(complete, FRAME, "left_semi")
-    whole = unwrap(rows, c.atoms, frame_geometry(c.frames), compact=False)
-    frame0 = whole.select(*SYS).distinct().withColumn("frame", F.lit(0))
-    ref = fitting.reference_positions(whole, frame0)
-    transforms = fitting.fit_transforms(whole, ref)
-    return fitting.apply_transforms(whole, transforms, keep=("mass",))
+    snaps = _snapshots(c, (config.GROUP_BACKBONE, config.GROUP_LIGAND))
+    return fitted(snaps, _at_start(c, snaps), 0, measure=1).where("rmsd IS NOT NULL").select(*FRAME, "time_ps", "rmsd")
 
 
-def rmsf_report(
+def _group_fluctuations(
+    c: Campaign, groups: Sequence[int], targets: Sequence[str], prefix: str
+) -> DataFrame:
+    """``group_id, atom_id, msf``: each group made whole and fitted by itself onto its first whole frame, over its whole frames."""
+    systems = configured(c.atoms.select(*SYS).distinct(), targets, prefix)
+    snaps = _snapshots(c, groups, systems, whole="groups", compact=False)
+    parts = [
+        fluctuations(fitted(snaps, reference_snapshots(snaps, k), k, keep=k, relative=True)).withColumn("group_id", F.lit(group))
+        for k, group in enumerate(groups)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rmsf_by_group_report(
     spark: SparkSession,
     root: str,
-    group: int = config.GROUP_CALPHA,
+    groups: Sequence[int] = (config.GROUP_PROTEIN, config.GROUP_CALPHA, config.GROUP_BACKBONE),
     targets: Sequence[str] = config.TARGETS,
     prefix: str = config.HIT_PREFIX,
 ) -> DataFrame:
-    """Per atom of a group (C-alpha by default): RMS fluctuation over the fitted trajectory."""
+    """Per atom of several index groups: RMS fluctuation over the trajectory fitted by that group, from one pass over the coordinates."""
     c = Campaign(spark, root)
-    fitted = _group_fit_on_frame0(c, group, targets, prefix)
     info = c.atoms.dropDuplicates([*SYS, "atom_id"]).select(*SYS, "atom_id", "resname", "resid")
-    return fitting.fluctuations(fitted).join(info, [*SYS, "atom_id"]).select(
-        *SYS, "atom_id", "resname", "resid", "rmsf"
+    return _group_fluctuations(c, groups, targets, prefix).join(info, [*SYS, "atom_id"]).select(
+        *SYS, "group_id", "atom_id", "resname", "resid", F.sqrt("msf").alias("rmsf")
     )
 
 
+def rmsf_report(
+    spark: SparkSession,
+    root: str,
+    group: int = config.GROUP_CALPHA,
+    targets: Sequence[str] = config.TARGETS,
+    prefix: str = config.HIT_PREFIX,
+) -> DataFrame:
+    """Per atom of a group (C-alpha by default): RMS fluctuation over the fitted trajectory."""
+    return rmsf_by_group_report(spark, root, (group,), targets, prefix).drop("group_id")
+
+
 def residue_rmsf(
     spark: SparkSession,
     root: str,
@@ -281,16 +285,15 @@ def residue_rmsf(
 ) -> DataFrame:
     """Per protein residue: mass-weighted RMS fluctuation over the fitted protein trajectory."""
     c = Campaign(spark, root)
-    fitted = _group_fit_on_frame0(c, config.GROUP_PROTEIN, targets, prefix)
     info = c.atoms.dropDuplicates([*SYS, "atom_id"]).select(
         *SYS, "atom_id", "mass", "res_index", "resname", "resid", "chain"
     )
-    per_atom = fitting.fluctuations(fitted).join(info, [*SYS, "atom_id"])
+    per_atom = _group_fluctuations(c, (config.GROUP_PROTEIN,), targets, prefix).join(info, [*SYS, "atom_id"])
     per = per_atom.groupBy(*SYS, "res_index").agg(
         F.sqrt(F.sum(F.col("mass") * F.col("msf")) / F.sum("mass")).alias("rmsf"),
-        F.first("resname").alias("resname"),
-        F.first("resid").alias("resid"),
-        F.first("chain").alias("chain"),
+        F.min("resname").alias("resname"),
+        F.min("resid").alias("resid"),
+        F.min("chain").alias("chain"),
     )
     return per.select(*SYS, "res_index", "resname", "resid", "chain", "rmsf")
 
@@ -298,38 +301,31 @@ def residue_rmsf(
 # ---------------------------------------------------------------- principal components and landscapes
 
 
-def _fitted_backbone(c: Campaign):
-    """Fitted backbone rows, written once to the checkpoint folder: covariance, means and
-    projections all read them, and the cut keeps later plans small."""
-    _, fit_rows, _, transforms = _fit_setup(c)
-    work_dir(c.spark)
-    fitted = fitting.apply_transforms(fit_rows, transforms).checkpoint()
-    ranks = pca.atom_ranks(group_members(c.text_files, config.GROUP_BACKBONE))
-    return fitted, ranks
+def _backbone_motion(c: Campaign, systems: DataFrame | None = None) -> DataFrame:
+    """Fitted backbone of every whole frame, relative to the reference frame."""
+    snaps = _snapshots(c, (config.GROUP_BACKBONE,), systems)
+    return fitted(snaps, _at_start(c, snaps), 0, relative=True)
 
 
 def backbone_covariance(spark: SparkSession, root: str) -> DataFrame:
     """Covariance matrix (upper triangle) of fitted backbone coordinates over frames, per system."""
-    fitted, ranks = _fitted_backbone(Campaign(spark, root))
-    return pca.covariance(fitted, ranks)
+    return pca.covariance(pca.coordinate_sums(_backbone_motion(Campaign(spark, root))))
 
 
 def principal_components(spark: SparkSession, root: str) -> DataFrame:
     """Eigenvalues of the backbone covariance in descending order, with the first two eigenvectors."""
-    fitted, ranks = _fitted_backbone(Campaign(spark, root))
-    return pca.principal_components(pca.covariance(fitted, ranks))
+    return pca.principal_components(pca.coordinate_sums(_backbone_motion(Campaign(spark, root))))
 
 
-def _projections(c: Campaign) -> DataFrame:
-    fitted, ranks = _fitted_backbone(c)
-    modes = pca.principal_components(pca.covariance(fitted, ranks))
-    return pca.project(fitted, ranks, modes).checkpoint()
+def _projections(c: Campaign, systems: DataFrame | None = None) -> DataFrame:
+    motion = _backbone_motion(c, systems)
+    return stored(pca.project(motion, pca.coordinate_sums(motion)))
 
 
 def pc_projection(spark: SparkSession, root: str) -> DataFrame:
     """Each fitted frame projected onto the first two principal components."""
-    c = Campaign(spark, root)
-    return _projections(c).join(_frame_times(c), FRAME).select(*FRAME, "time_ps", "pc1", "pc2")
+    motion = _backbone_motion(Campaign(spark, root))
+    return pca.project(motion, pca.coordinate_sums(motion))
 
 
 def free_energy_landscape(spark: SparkSession, root: str) -> DataFrame:
@@ -349,8 +345,8 @@ def landscape_basins(spark: SparkSession, root: str) -> DataFrame:
 
 def landscape_minimum_frames(spark: SparkSession, root: str) -> DataFrame:
     """Frames in the lowest free-energy cells, with the one closest to its cell's centre marked."""
-    c = Campaign(spark, root)
-    return landscape.minimum_frames(_projections(c), _frame_times(c))
+    places = _projections(Campaign(spark, root))
+    return landscape.minimum_frames(places.drop("time_ps"), places.select(*FRAME, "time_ps"))
 
 
 def landscape_report(
@@ -360,11 +356,10 @@ def landscape_report(
     prefix: str = config.HIT_PREFIX,
     campaign_root: str = config.CAMPAIGN_ROOT,
 ) -> DataFrame:
-    """Dense landscape grids of the configured systems that have no landscape result yet."""
+    """Dense landscape grids of the configured systems that have no landscape result yet; others are not read."""
     c = Campaign(spark, root)
     pending = catalog.pending_systems(c.system_files, "fel", targets, prefix, campaign_root)
-    proj = _projections(c).join(pending, SYS, "left_semi")
-    return landscape.landscape_grid(proj)
+    return landscape.landscape_grid(_projections(c, pending.select(*SYS)))
 
 
 # ---------------------------------------------------------------- pocket
@@ -375,31 +370,8 @@ def ligand_pocket_distance(
 ) -> DataFrame:
     """Per frame: distance between the ligand's centre of mass and the centre of its starting pocket."""
     c = Campaign(spark, root)
-    docs = c.text_files
-    geom = frame_geometry(c.frames)
-    whole = _unwrapped(c)
-    lig = whole.join(group_members(docs, config.GROUP_LIGAND), [*SYS, "atom_id"], "left_semi")
-    prot = whole.join(group_members(docs, config.GROUP_PROTEIN), [*SYS, "atom_id"], "left_semi")
-    ref = reference_frames(frame_table(c.frames), 0.0).select(*FRAME)
-    pairs = pair_search(
-        lig.join(ref, FRAME, "left_semi"), prot.join(ref, FRAME, "left_semi"), geom, cutoff
-    )
-    pocket = pairs.select(*SYS, F.col("atom_b").alias("atom_id")).distinct()
-    lig_ids = lig.join(ref, FRAME, "left_semi").select(*SYS, "atom_id").distinct()
-
-    def centre(rows: DataFrame, ids: DataFrame, tag: str) -> DataFrame:
-        need = ids.groupBy(*SYS).agg(F.count("*").alias("_need"))
-        sel = rows.join(ids, [*SYS, "atom_id"], "left_semi")
-        per = sel.groupBy(*FRAME).agg(
-            F.count("*").alias("_n"), F.sum("mass").alias("_m"),
-            *[F.sum(F.col("mass") * F.col(a)).alias("_s" + a) for a in XYZ],
-        )
-        per = per.join(need, SYS).filter(F.col("_n") == F.col("_need"))
-        return per.select(*FRAME, *[(F.col("_s" + a) / F.col("_m")).alias(tag + a) for a in XYZ])
-
-    j = centre(lig, lig_ids, "l").join(centre(prot, pocket, "p"), FRAME).join(geom, FRAME)
-    j = with_nearest_image(j, F.col("lx") - F.col("px"), F.col("ly") - F.col("py"), F.col("lz") - F.col("pz"), "d")
-    return j.select(*FRAME, "time_ps", F.sqrt("d_d2").alias("distance"))
+    snaps = _snapshots(c, (config.GROUP_LIGAND, config.GROUP_PROTEIN))
+    return pocket_distances(snaps, starting_pockets(_at_start(c, snaps), cutoff))
 
 
 def iterative_average_fit(
@@ -412,64 +384,37 @@ def iterative_average_fit(
     """Converge each system's average structure by refitting all frames onto the current average.
 
     Each round fits every frame onto the reference (frame nearest t = 0 at the
-    start) and takes the per-atom mean of the fitted frames as the new
-    reference. A system stops when successive references differ by less than
-    ``tolerance`` nm (mass-weighted RMSD) or after ``max_rounds``. The fixed
-    input rows are checkpointed once; the small reference table is
-    checkpointed every round, and only one count per round reaches the driver.
+    start) and takes the mean of the fitted frames as the new reference, in one pass over the stored snapshots. A
+    system stops when successive references differ by less than ``tolerance``
+    nm (mass-weighted RMSD) or after ``max_rounds``, and is not read again.
+    Only the references are written in each round, and one row reaches the driver.
     """
     c = Campaign(spark, root)
-    work_dir(spark)
-    members = group_members(c.text_files, group)
-    whole = _unwrapped(c).join(members, [*SYS, "atom_id"], "left_semi")
-    rows = whole.join(frames_with_all(whole, members), FRAME, "left_semi").checkpoint()
-    mass = rows.select(*SYS, "atom_id", "mass").dropDuplicates([*SYS, "atom_id"])
-    ref = fitting.reference_positions(rows, reference_frames(frame_table(c.frames), 0.0)).checkpoint()
-    state = ref.select(*SYS).distinct().withColumn("rounds", F.lit(0)).withColumn("done", F.lit(False)).checkpoint()
-    for rnd in range(1, max_rounds + 1):
-        active = state.filter(~F.col("done")).select(*SYS)
-        mine = rows.join(active, SYS, "left_semi")
-        fitted = fitting.apply_transforms(mine, fitting.fit_transforms(mine, ref.join(active, SYS, "left_semi")))
-        new = fitted.groupBy(*SYS, "atom_id").agg(*[F.avg(a).alias("r" + a) for a in XYZ])
-        old = ref.select(*SYS, "atom_id", *[F.col("r" + a).alias("o" + a) for a in XYZ])
-        delta = (
-            new.join(old, [*SYS, "atom_id"]).join(mass, [*SYS, "atom_id"])
-            .groupBy(*SYS)
-            .agg(
-                F.sqrt(
-                    F.sum(F.col("mass") * sum((F.col("r" + a) - F.col("o" + a)) ** 2 for a in XYZ))
-                    / F.sum("mass")
-                ).alias("delta")
-            )
-        )
-        ref = ref.join(active, SYS, "left_anti").unionByName(new).checkpoint()
-        state = (
-            state.join(delta, SYS, "left")
-            .select(
-                *SYS,
-                F.when(~F.col("done"), F.lit(rnd)).otherwise(F.col("rounds")).alias("rounds"),
-                (F.col("done") | (F.coalesce(F.col("delta"), F.lit(0.0)) < tolerance)).alias("done"),
-            )
-            .checkpoint()
-        )
-        if state.filter(~F.col("done")).count() == 0:
+    snaps = _snapshots(c, (group,))
+    state = stored(_at_start(c, snaps).where(has_group(0)).withColumns({"rounds": F.lit(0), "delta": F.lit(float("inf"))}))
+    for number in range(1, max_rounds + 1):
+        moving = state.where(F.col("delta") >= tolerance)
+        sums = frame_sums(fitted(snaps, moving, 0), lambda x: x.sum(0)).drop("atom_id")
+        mean = lambda k: F.transform("x", lambda _, i: F.get("sums", i * 3 + k) / F.col("frames"))
+        new = moving.join(sums, SYS).withColumns({f"new_{a}": mean(k) for k, a in enumerate(XYZ)})
+        moved = F.aggregate(
+            F.arrays_zip("mass", *XYZ, *[f"new_{a}" for a in XYZ]), F.lit(0.0),
+            lambda total, p: total + p["mass"] * sum((p[a] - p[f"new_{a}"]) ** 2 for a in XYZ),
+        ) / F.aggregate("mass", F.lit(0.0), lambda total, m: total + m)
+        new = new.withColumns({"delta": F.sqrt(moved), "rounds": F.lit(number)}).select(
+            *[F.col(f"new_{n}").alias(n) if n in XYZ else F.col(n) for n in state.columns])
+        state = stored(state.where(F.col("delta") < tolerance).unionByName(new))
+        if state.where(F.col("delta") >= tolerance).isEmpty():
             break
-    return ref.join(state, SYS).select(
-        *SYS, "atom_id", *[F.col("r" + a).alias(a) for a in XYZ], F.col("rounds").cast("int")
-    )
+    return state.select(*SYS, F.inline(F.arrays_zip("atom_id", *XYZ)), "rounds")
 
 
 def _fingerprint(c: Campaign, systems: DataFrame | None = None) -> DataFrame:
-    docs = c.text_files
-    lig = group_members(docs, config.GROUP_LIGAND)
-    prot = group_members(docs, config.GROUP_PROTEIN)
-    members = lig.unionByName(prot).distinct()
+    members = group_flags(c.text_files, (config.GROUP_LIGAND, config.GROUP_PROTEIN))
     if systems is not None:
         members = members.join(systems, SYS, "left_semi")
-    rows = _rows(c, members)
-    geom = frame_geometry(c.frames)
-    whole = unwrap(rows, c.atoms, geom, compact=False)
-    return fingerprint.interaction_fingerprint(rows, whole, geom, c.atoms, c.bonds, lig, prot)
+    snaps = snapshots(c.coords, c.frames, c.atoms, contacts.with_roles(members, c.atoms), 2, compact=False)
+    return fingerprint.interaction_fingerprint(snaps, c.atoms, c.bonds)
 
 
 def interaction_fingerprint(spark: SparkSession, root: str) -> DataFrame:
@@ -489,7 +434,7 @@ def fingerprint_occupancy_report(
     """The occupancy report with interactions detected from raw coordinates instead of a fingerprint table."""
     c = Campaign(spark, root)
     systems = eligible_systems(c, targets, prefix, campaign_root)
-    contacts = _fingerprint(c, systems)
+    cells = _fingerprint(c, systems)
     frames = c.frames.join(systems, SYS, "left_semi")
     mapping = occ.residue_label_map(c.atoms.join(systems, SYS, "left_semi"), c.text_files)
-    return occ.occupancy_report(contacts, frames, mapping, threshold, k)
+    return occ.occupancy_report(cells, frames, mapping, threshold, k)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -56,6 +57,17 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a compressed table in the shared work folder, for results that several steps read.
+
+    Later plans start from the table: they read only the columns they need, and know its size.
+    """
+    spark = rows.sparkSession
+    path = f"{work_dir(spark)}/{uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

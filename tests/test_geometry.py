@@ -6,12 +6,16 @@ import itertools
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from ligandscape.functions.pbc import GEOMETRY, box_geometry, with_nearest_image
-from ligandscape.operators.fitting import kabsch, superpose
-from ligandscape.operators.neighbors import frame_geometry, neighbor_pairs
-from ligandscape.operators.unwrap import unwrap_molecules
+from ligandscape.functions.images import nearest_images
+from ligandscape.operators.contacts import neighbor_pairs
+from ligandscape.operators.fitting import kabsch
+from ligandscape.operators.snapshots import atom_rows, fitted, snapshots
+
+COORDS = "target string, hit string, frame int, atom_id int, x double, y double, z double"
+FRAMES = "target string, hit string, frame int, time_ps double, box array<double>"
+ATOMS = "target string, hit string, atom_id int, mol_id int, mass double"
+MEMBERS = "target string, hit string, atom_id int, flags int"
 
 CUBE = [3.0, 0.0, 0.0, 0.0, 3.0, 0.0, 0.0, 0.0, 3.0]
 # A reduced triclinic box (rhombic dodecahedron, xy-square form), edge 3 nm.
@@ -29,23 +33,26 @@ def _brute_min(d, box):
 
 
 @pytest.mark.parametrize("box", [CUBE, DODECA])
-def test_nearest_image_matches_brute_force(spark, box):
+def test_nearest_image_matches_brute_force(box):
     rng = np.random.default_rng(7)
     ds = rng.uniform(-6, 6, size=(300, 3))
-    frames = spark.createDataFrame([("T", "H", 0, 0.0, box)], "target string, hit string, frame int, time_ps double, box array<double>")
-    geom = box_geometry(frames).select(*GEOMETRY)
-    pts = spark.createDataFrame([(i, *map(float, d)) for i, d in enumerate(ds)], "i int, dx double, dy double, dz double")
-    out = with_nearest_image(pts.crossJoin(geom), F.col("dx"), F.col("dy"), F.col("dz"), "v").orderBy("i").collect()
-    for r, d in zip(out, ds):
+    got = nearest_images(ds, np.array(box).reshape(1, 3, 3), np.zeros(300, int))
+    for v, d in zip(got, ds):
         want = _brute_min(d, box)
-        assert abs(np.sqrt(r.v_d2) - np.linalg.norm(want)) < 1e-9
+        assert abs(np.linalg.norm(v) - np.linalg.norm(want)) < 1e-9
+
+
+def _pairs(spark, a, b, frames, cutoff):
+    """Near pairs of two atom tables, given as rows that may repeat or share atoms."""
+    atoms = spark.createDataFrame([("T", "H", i, i, 1.0) for i in {r[3] for r in a + b}], ATOMS)
+    flags = {i: (any(r[3] == i for r in a)) + 2 * any(r[3] == i for r in b) for i in {r[3] for r in a + b}}
+    members = spark.createDataFrame([("T", "H", i, f) for i, f in flags.items()], MEMBERS)
+    snaps = snapshots(spark.createDataFrame(a + b, COORDS), spark.createDataFrame(frames, FRAMES), atoms, members, 2, whole="no")
+    return neighbor_pairs(snaps, cutoff).collect()
 
 
 def test_small_case_distance_across_the_box(spark):
-    frames = spark.createDataFrame([("T", "H", 0, 0.0, CUBE)], "target string, hit string, frame int, time_ps double, box array<double>")
-    a = spark.createDataFrame([("T", "H", 0, 1, 0.1, 1.0, 1.0)], "target string, hit string, frame int, atom_id int, x double, y double, z double")
-    b = spark.createDataFrame([("T", "H", 0, 2, 2.9, 1.0, 1.0)], "target string, hit string, frame int, atom_id int, x double, y double, z double")
-    rows = neighbor_pairs(a, b, frame_geometry(frames), 0.35).collect()
+    rows = _pairs(spark, [("T", "H", 0, 1, 0.1, 1.0, 1.0)], [("T", "H", 0, 2, 2.9, 1.0, 1.0)], [("T", "H", 0, 0.0, CUBE)], 0.35)
     assert len(rows) == 1 and abs(rows[0].distance - 0.2) < 1e-12
 
 
@@ -55,26 +62,23 @@ def test_neighbor_pairs_equal_brute_force(spark, box):
     h = np.array(box).reshape(3, 3)
     rows_a, rows_b = [], []
     for f in range(3):
-        for i in range(12):
+        for i in range(90):
             rows_a.append(("T", "H", f, 1000 + i, *map(float, rng.uniform(0, 1, 3) @ h)))
         for i in range(150):
             rows_b.append(("T", "H", f, i, *map(float, rng.uniform(0, 1, 3) @ h)))
-    # A repeated row and an atom present in both sets, as dirty input would have.
+    # Repeated rows and an atom present in both sets, as dirty input would have.
     rows_b.append(rows_b[0])
-    rows_b.append(("T", "H", 0, 1000, *rows_a[0][4:]))
-    schema = "target string, hit string, frame int, atom_id int, x double, y double, z double"
-    frames = spark.createDataFrame([("T", "H", f, 10.0 * f, box) for f in range(3)], "target string, hit string, frame int, time_ps double, box array<double>")
-    a = spark.createDataFrame(rows_a, schema)
-    b = spark.createDataFrame(rows_b, schema).dropDuplicates(["target", "hit", "frame", "atom_id"])
+    rows_b += [r for r in rows_a if r[3] == 1000]
     cutoff = 0.7
-    got = {(r.frame, r.atom_a, r.atom_b): r.distance for r in neighbor_pairs(a, b, frame_geometry(frames), cutoff).collect()}
+    got = {(r.frame, r.atom_a, r.atom_b): r.distance for r in _pairs(spark, rows_a, rows_b, [("T", "H", f, 10.0 * f, box) for f in range(3)], cutoff)}
     want = {}
     bset = {(r[2], r[3]): np.array(r[4:]) for r in rows_b}
     for fa in rows_a:
         for (fb, ib), pb in bset.items():
             if fb != fa[2] or ib == fa[3]:
                 continue
-            d = np.linalg.norm(_brute_min(pb - np.array(fa[4:]), box))
+            away = pb - np.array(fa[4:])
+            d = np.linalg.norm(min((away + np.array(n) @ h for n in itertools.product((-1, 0, 1), repeat=3)), key=lambda v: v @ v))
             if d <= cutoff:
                 want[(fa[2], fa[3], ib)] = d
     assert set(got) == set(want)
@@ -82,18 +86,14 @@ def test_neighbor_pairs_equal_brute_force(spark, box):
 
 
 def test_unwrap_makes_molecule_whole_and_compact(spark):
-    atoms = spark.createDataFrame(
-        [("T", "H", i, 0, 1.0) for i in (1, 2, 3)],
-        "target string, hit string, atom_id int, mol_id int, mass double",
-    )
-    frames = spark.createDataFrame([("T", "H", 0, 0.0, CUBE)], "target string, hit string, frame int, time_ps double, box array<double>")
+    atoms = spark.createDataFrame([("T", "H", i, 0, 1.0) for i in (1, 2, 3)], ATOMS)
+    frames = spark.createDataFrame([("T", "H", 0, 0.0, CUBE)], FRAMES)
     rows = spark.createDataFrame(
-        [("T", "H", 0, 1, 2.9, 1.5, 1.5), ("T", "H", 0, 2, 0.1, 1.5, 1.5), ("T", "H", 0, 3, 0.3, 1.5, 1.5)],
-        "target string, hit string, frame int, atom_id int, x double, y double, z double",
+        [("T", "H", 0, 1, 2.9, 1.5, 1.5), ("T", "H", 0, 2, 0.1, 1.5, 1.5), ("T", "H", 0, 3, 0.3, 1.5, 1.5)], COORDS
     )
-    whole = unwrap_molecules(rows, atoms, frame_geometry(frames), compact=False).orderBy("atom_id").collect()
+    whole = atom_rows(snapshots(rows, frames, atoms, compact=False)).orderBy("atom_id").collect()
     assert [round(r.x, 9) for r in whole] == [2.9, 3.1, 3.3]
-    compact = unwrap_molecules(rows, atoms, frame_geometry(frames), compact=True).orderBy("atom_id").collect()
+    compact = atom_rows(snapshots(rows, frames, atoms)).orderBy("atom_id").collect()
     xs = [r.x for r in compact]
     assert np.allclose(np.diff(xs), [0.2, 0.2]) and abs(np.mean(xs) - 0.1) < 1e-9
 
@@ -116,9 +116,10 @@ def test_superpose_maps_moved_copy_back(spark):
     theta = np.pi / 2
     rot = np.array([[np.cos(theta), -np.sin(theta), 0], [np.sin(theta), np.cos(theta), 0], [0, 0, 1]])
     moved = ref @ rot.T + np.array([0.3, -0.2, 0.5])
-    rows = [("T", "H", 0, i + 1, *map(float, ref[i]), 1.0 + i) for i in range(8)]
-    rows += [("T", "H", 1, i + 1, *map(float, moved[i]), 1.0 + i) for i in range(8)]
-    df = spark.createDataFrame(rows, "target string, hit string, frame int, atom_id int, x double, y double, z double, mass double")
-    refs = spark.createDataFrame([("T", "H", 0)], "target string, hit string, frame int")
-    out = superpose(df, df, refs).filter("frame = 1").orderBy("atom_id").collect()
+    rows = [("T", "H", f, i + 1, *map(float, place[i])) for f, place in enumerate((ref, moved)) for i in range(8)]
+    frames = spark.createDataFrame([("T", "H", f, 1.0 * f, CUBE) for f in (0, 1)], FRAMES)
+    atoms = spark.createDataFrame([("T", "H", i + 1, 0, 1.0 + i) for i in range(8)], ATOMS)
+    members = spark.createDataFrame([("T", "H", i + 1, 1) for i in range(8)], MEMBERS)
+    snaps = snapshots(spark.createDataFrame(rows, COORDS), frames, atoms, members, 1, whole="no")
+    out = atom_rows(fitted(snaps, snaps.where("frame = 0"), 0)).filter("frame = 1").orderBy("atom_id").collect()
     assert np.allclose([[r.x, r.y, r.z] for r in out], ref, atol=1e-9)

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from math import cos, pi, sin
 
+import numpy as np
+
 from ligandscape.operators import fingerprint
-from ligandscape.sources.tables import SCHEMAS
 
 
-def test_flat_rings_that_share_a_number_keep_their_own_normals(spark):
-    atoms, rows = [], []
+def test_flat_rings_that_share_a_number_keep_their_own_normals():
+    place = []
     for res in (0, 1):
         for k in range(6):
-            n = 6 * res + k + 1
             a, b = 0.14 * cos(k * pi / 3), 0.14 * sin(k * pi / 3)
-            atoms.append(("T", "H", n, f"C{k}", "C", "PHE", "A", res + 1, res, 0, 12.0, 0.17, [], [0]))
-            rows.append(("T", "H", 0, n, *((a, b, 0.0) if res == 0 else (a + 2, 0.0, b))))
-    table = spark.createDataFrame(atoms, SCHEMAS["atoms"])
-    whole = spark.createDataFrame(rows, SCHEMAS["coords"])
-    got = {r.res_index: r for r in fingerprint.ring_geometry(whole, table, table.select("target", "hit", "atom_id"), "prot").collect()}
-    assert len(got) == 2
-    assert abs(abs(got[0].nz) - 1) < 1e-9 and abs(abs(got[1].ny) - 1) < 1e-9
-    assert abs(got[0].cx) < 1e-9 and abs(got[1].cx - 2) < 1e-9
+            place.append((a, b, 0.0) if res == 0 else (a + 2, 0.0, b))
+    atom, residue = np.arange(1, 13), np.repeat([0, 1], 6)
+    first, centers, normals = fingerprint.ring_geometry(atom, np.array(place), residue, np.zeros(12, int), atom)
+    assert first.tolist() == [0, 6]
+    assert abs(abs(normals[0, 2]) - 1) < 1e-9 and abs(abs(normals[1, 1]) - 1) < 1e-9
+    assert abs(centers[0, 0]) < 1e-9 and abs(centers[1, 0] - 2) < 1e-9
+
+
+def test_a_ring_on_one_line_has_no_normal_and_missing_atoms_are_left_out():
+    atom, place = np.array([2, 3, 4]), np.array([[0.0, 0, 0], [1, 0, 0], [2, 0, 0]])
+    first, _, normals = fingerprint.ring_geometry(atom, place, np.zeros(5, int), np.zeros(5, int), np.array([1, 2, 3, 4, 9]))
+    assert first.tolist() == [0] and np.isnan(normals).all()
+    assert fingerprint.ring_geometry(atom, place, np.zeros(0, int), np.zeros(0, int), np.zeros(0, int))[1].shape == (0, 3)
