@@ -10,23 +10,28 @@ with ``spark-submit`` and set ``spark.checkpoint.dir`` to a shared folder.
 from __future__ import annotations
 
 import argparse
+from inspect import isfunction, signature
 
 from pyspark.sql import functions as F
 
-from ligandscape.plans import campaign, energy, files, occupancy, sinks, structure
+from ligandscape.plans import campaign, decisions, energy, files, occupancy, sinks, structure
 from ligandscape.session import build_session
 from ligandscape.sources.tables import Campaign
 from ligandscape.streaming import jobs as streams
 
-MODULES = (campaign, occupancy, energy, files, structure, streams)
+MODULES = (campaign, occupancy, energy, files, structure, decisions, streams)
 
 
 def job_table() -> dict:
+    """All jobs by name: public functions of a session and a folder that return one table and need nothing else."""
     table = {}
     for module in MODULES:
         for name, value in vars(module).items():
-            if callable(value) and getattr(value, "__module__", "") == module.__name__ and not name.startswith("_"):
-                table[name] = value
+            if isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_"):
+                form = signature(value)
+                needed = [p.name for p in form.parameters.values() if p.default is p.empty]
+                if needed == ["spark", "root"] and form.return_annotation == "DataFrame":
+                    table[name] = value
     return table
 
 
@@ -51,6 +56,11 @@ def main() -> None:
         sinks.write_decomposition(df, args.output)
     elif args.job == "rmsf_report":
         sinks.write_fluctuations(df, args.output)
+    elif args.job == "rmsf_by_group_report":
+        groups = [r.group_id for r in df.select("group_id").distinct().collect()]
+        sinks.write_group_fluctuations(df, args.output, sorted(groups))
+    elif args.job == "minimum_energy_structures":
+        sinks.write_structures(df, args.output)
     elif args.job == "trajectory_ingest":
         tables = Campaign(spark, args.tables)
         sinks.write_ingested(tables.coords, tables.frames, df, args.output)

@@ -13,6 +13,8 @@ CAMPAIGN_ROOT = "/data/MD Campaign"
 # Targets the analyses are configured for, and the case-sensitive prefix of hit directories.
 TARGETS = ("KX7", "RZ2", "MTB4")
 HIT_PREFIX = "Hit"
+# Directories of simulations without a ligand start so.
+FREE_PREFIX = "Apo"
 
 # Targets whose topologies get explicit default dihedral parameters before the energy solver runs.
 PATCH_TARGETS = ("RZ2",)
@@ -78,7 +80,9 @@ HBOND_ANGLE = 30.0
 CONTACT_CUTOFF = 0.35
 POCKET_CUTOFF = 0.5
 RESIDUE_DISTANCE_CUTOFF = 0.6
+POSE_CUTOFF = 0.2
 TEMPERATURE = 300.0
 GAS_CONSTANT = 0.008314462618  # kJ/(mol K)
+GAS_CONSTANT_KCAL = 0.001987204  # kcal/(mol K), the unit of the solver's energies
 LANDSCAPE_BINS = 32
 LANDSCAPE_LEVELS = 100

@@ -70,6 +70,23 @@ def binding_energy(energies: DataFrame, terms: Sequence[str] = config.ENERGY_TER
     )
 
 
+def binding_entropy(
+    energies: DataFrame, temperature: float = config.TEMPERATURE, gas_constant: float = config.GAS_CONSTANT_KCAL
+) -> DataFrame:
+    """Mean binding energy with the entropy lost on binding, from fluctuations of the interaction energy.
+
+    ``entropy_term`` is R T ln(mean(exp((e - mean e) / R T))) over frames with a total, e being van der Waals plus electrostatic energy. The largest
+    exponent is taken out before the exponentials are added up, so they can't overflow.
+    """
+    heat = gas_constant * temperature
+    frames = frame_deltas(energies).where("TOTAL IS NOT NULL").select(*SYS, "TOTAL", (F.col("VDWAALS") + F.col("EEL")).alias("e"))
+    means = frames.groupBy(*SYS).agg(
+        F.count("*").alias("frames"), F.avg("TOTAL").alias("energy"), F.avg("e").alias("_mean"), F.max("e").alias("_top"))
+    mean_exp = frames.join(means.select(*SYS, "_top"), SYS).groupBy(*SYS).agg(F.avg(F.exp((F.col("e") - F.col("_top")) / heat)).alias("_exp"))
+    term = F.col("_top") - F.col("_mean") + heat * F.ln("_exp")
+    return means.join(mean_exp, SYS).select(*SYS, "frames", "energy", term.alias("entropy_term"), (F.col("energy") + term).alias("free_energy"))
+
+
 def frame_totals(energies: DataFrame, terms: Sequence[str] = config.ENERGY_TERMS) -> DataFrame:
     """Per-frame ``TOTAL`` binding energy: ``target, hit, frame, total`` (complete frames only)."""
     return frame_deltas(energies, terms).filter(F.col("TOTAL").isNotNull()).select(

@@ -40,9 +40,10 @@ def binding_run_counts(
     prefix: str = config.HIT_PREFIX,
     campaign_root: str = config.CAMPAIGN_ROOT,
 ) -> DataFrame:
-    """Per target: systems found in the energies, skipped as finished, done now and failed (no result)."""
+    """Per target: systems found in the campaign folder or the energies, skipped as finished, done now and failed (no result)."""
     c = Campaign(spark, root)
-    found = configured(c.energies, targets, prefix).select(*SYS).distinct()
+    listed = catalog.discover_systems(c.system_files, targets, prefix, campaign_root).select(*SYS)
+    found = listed.union(configured(c.energies, targets, prefix).select(*SYS)).distinct()
     done_before = catalog.result_markers(c.system_files, "mmpbsa", campaign_root).withColumn("_skip", F.lit(True))
     produced = (
         en.binding_energy(_unfinished(c, targets, prefix, campaign_root))
@@ -59,6 +60,11 @@ def binding_run_counts(
     )
 
 
+def binding_entropy(spark: SparkSession, root: str) -> DataFrame:
+    """Per system: mean binding energy, the entropy lost on binding, and their sum."""
+    return en.binding_entropy(Campaign(spark, root).energies)
+
+
 def residue_decomposition(spark: SparkSession, root: str) -> DataFrame:
     """Per system and residue: mean, sd and sem of its binding-energy contribution."""
     return en.residue_decomposition(Campaign(spark, root).energies)

@@ -110,6 +110,30 @@ def write_fluctuations(rmsf: DataFrame, path: str, group: int = config.GROUP_CAL
     write_system_tables(rmsf.withColumn("_place", F.col("atom_id")), f"{path}/rmsf_group{group}", ["_place"])
 
 
+def write_group_fluctuations(rmsf: DataFrame, path: str, groups: Sequence[int]) -> None:
+    """The same for several groups in one table, which has ``group_id``; files of other groups stay in place."""
+    for group in groups:
+        chosen = rmsf.where(F.col("group_id") == group).select(*SYS, "atom_id", "rmsf")
+        write_fluctuations(chosen, path, group)
+
+
+def write_structures(atoms: DataFrame, path: str) -> None:
+    """Per system: one structure in fixed-width PDB lines, atoms in ``atom_id`` order, positions in Angstrom.
+
+    Atom and residue numbers that need more than their columns start again from 0, as is usual for large systems.
+    """
+    name = F.when(F.length("atom_name") < 4, F.concat(F.lit(" "), "atom_name")).otherwise(F.col("atom_name"))
+    line = F.format_string(
+        "ATOM  %5d %-4.4s %3.3s %1.1s%4d    %8.3f%8.3f%8.3f  1.00  0.00          %2.2s",
+        F.col("atom_id") % 100_000, name, "resname", F.coalesce("chain", F.lit(" ")), F.col("resid") % 10_000,
+        *[F.col(a) * 10 for a in "xyz"], "element",
+    )
+    (
+        atoms.repartition(*SYS).sortWithinPartitions(*SYS, "atom_id").select(*SYS, line.alias("line"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SYS).text(path)
+    )
+
+
 def write_lifetimes(lifetimes: DataFrame, path: str) -> None:
     """Per system: how many hydrogen-bond runs last each number of frames."""
     first = next(c for c in lifetimes.columns if c not in SYS)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ligandscape import config
-from ligandscape.operators import contacts, fingerprint, hbonds, landscape, pca
+from ligandscape.operators import contacts, fingerprint, hbonds, landscape, pca, poses
 from ligandscape.operators import occupancy as occ
 from ligandscape.operators.selection import (
     clean_coords,
@@ -22,6 +22,7 @@ from ligandscape.operators.selection import (
     group_members,
     reference_frames,
 )
+from ligandscape.operators.poses import beside
 from ligandscape.operators.pockets import pocket_distances, starting_pockets
 from ligandscape.operators.snapshots import (
     atom_rows,
@@ -409,6 +410,51 @@ def iterative_average_fit(
     return state.select(*SYS, F.inline(F.arrays_zip("atom_id", *XYZ)), "rounds")
 
 
+def ligand_poses(spark: SparkSession, root: str, cutoff: float = config.POSE_CUTOFF) -> DataFrame:
+    """Distinct binding poses of each ligand: the frame that founds each, and how much of the simulation it lasts."""
+    c = Campaign(spark, root)
+    snaps = _snapshots(c, (config.GROUP_BACKBONE, config.GROUP_LIGAND, config.GROUP_PROTEIN))
+    placed = beside(snaps.where(has_group(0) & has_group(1) & has_group(2)), 1, 2)
+    return poses.ligand_poses(fitted(placed, _at_start(c, placed), 0, keep=1), cutoff)
+
+
+def minimum_energy_structures(spark: SparkSession, root: str) -> DataFrame:
+    """Protein and ligand of each system in the frame that best stands for the minimum of its free-energy landscape."""
+    c = Campaign(spark, root)
+    snaps = _snapshots(c, (config.GROUP_BACKBONE, config.GROUP_LIGAND, config.GROUP_PROTEIN))
+    motion = fitted(snaps, _at_start(c, snaps), 0, keep=0, relative=True)
+    places = stored(pca.project(motion, pca.coordinate_sums(motion)))
+    best = landscape.minimum_frames(places.drop("time_ps"), places.select(*FRAME, "time_ps")).where("closest").select(*FRAME)
+    chosen = snaps.join(best, FRAME, "left_semi").where((F.col("missing")[1] >= 0) & (F.col("missing")[2] >= 0))
+    rows = beside(chosen, 1, 2).select(*FRAME, "time_ps", F.inline(F.arrays_zip("atom_id", "flags", *XYZ))).where("flags > 1")
+    info = c.atoms.dropDuplicates([*SYS, "atom_id"]).select(*SYS, "atom_id", "atom_name", "element", "resname", "chain", "resid")
+    return rows.join(info, [*SYS, "atom_id"]).select(
+        *FRAME, "time_ps", "atom_id", "atom_name", "element", "resname", "chain", "resid", *XYZ)
+
+
+def ligand_stiffening_report(
+    spark: SparkSession,
+    root: str,
+    targets: Sequence[str] = config.TARGETS,
+    prefix: str = config.HIT_PREFIX,
+    free_prefix: str = config.FREE_PREFIX,
+) -> DataFrame:
+    """Per residue of each hit: how much less or more its C-alpha atom moves than in the ligand-free simulations of the target."""
+    c = Campaign(spark, root)
+    info = c.atoms.dropDuplicates([*SYS, "atom_id"]).select(*SYS, "atom_id", "res_index", "resname", "chain", "resid")
+    moves = _group_fluctuations(c, (config.GROUP_CALPHA,), targets, "").where(
+        F.col("hit").startswith(prefix) | F.col("hit").startswith(free_prefix))
+    moves = stored(moves.join(info, [*SYS, "atom_id"]).withColumn("rmsf", F.sqrt("msf")))
+    each = moves.where(F.col("hit").startswith(free_prefix)).groupBy(*SYS, "chain", "resid").agg(F.avg("rmsf").alias("_rmsf"))
+    free = each.groupBy("target", F.col("chain").alias("_chain"), F.col("resid").alias("_resid")).agg(
+        F.count("*").alias("free_systems"), F.avg("_rmsf").alias("rmsf_free")).withColumnRenamed("target", "_target")
+    bound = moves.where(F.col("hit").startswith(prefix))
+    same = (F.col("target") == F.col("_target")) & (F.col("resid") == F.col("_resid")) & F.col("chain").eqNullSafe(F.col("_chain"))
+    return bound.join(free, same).select(
+        *SYS, "res_index", "resname", "chain", "resid", F.col("rmsf").alias("rmsf_bound"), "free_systems", "rmsf_free",
+        (F.col("rmsf") - F.col("rmsf_free")).alias("change"))
+
+
 def _fingerprint(c: Campaign, systems: DataFrame | None = None) -> DataFrame:
     members = group_flags(c.text_files, (config.GROUP_LIGAND, config.GROUP_PROTEIN))
     if systems is not None:
@@ -438,3 +484,22 @@ def fingerprint_occupancy_report(
     frames = c.frames.join(systems, SYS, "left_semi")
     mapping = occ.residue_label_map(c.atoms.join(systems, SYS, "left_semi"), c.text_files)
     return occ.occupancy_report(cells, frames, mapping, threshold, k)
+
+
+def interaction_fingerprint_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far the fingerprint computed from coordinates and that of the outside tool agree, per system and interaction type.
+
+    Only whole frames count. A low agreement of one type says that its thresholds differ from those of the tool.
+    """
+    c = Campaign(spark, root)
+    whole = stored(trajectory_ingest(spark, root).where("status = 'ok'").select(*FRAME))
+    systems = c.contacts.select(*SYS).distinct().join(whole, SYS, "left_semi")
+    types = F.array(*map(F.lit, config.INTERACTION_TYPES))
+    cell = [*FRAME, "residue", "interaction"]
+    both = c.contacts.select(*cell, F.lit(1).alias("side")).unionByName(
+        _fingerprint(c, systems).select(*cell, F.lit(2).alias("side"))).join(whole, FRAME, "left_semi")
+    cells = both.groupBy(*cell).agg(F.bit_or("side").alias("side"))
+    counts = cells.groupBy(*SYS, "interaction").agg(
+        F.count_if(F.col("side") != 2).alias("outside"), F.count_if(F.col("side") != 1).alias("computed"), F.count_if(F.col("side") == 3).alias("common"))
+    full = systems.select(*SYS, F.explode(types).alias("interaction")).join(counts, [*SYS, "interaction"], "left").fillna(0, ["outside", "computed", "common"])
+    return full.withColumn("agreement", F.try_divide("common", F.col("outside") + F.col("computed") - F.col("common")))
