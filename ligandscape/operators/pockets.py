@@ -57,8 +57,8 @@ def pocket_distances(snaps: DataFrame, pockets: DataFrame) -> DataFrame:
                 a, b = (mass[i] @ place[i] / mass[i].sum() for i in at)
                 kept.append(k)
                 distance.append(float(np.linalg.norm(nearest_images((a - b)[None], box.reshape(1, 3, 3), np.zeros(1, int)))))
-        part = batch.take(pa.array(kept, pa.int64()))
-        yield pa.record_batch({name: part[name] for name in (*FRAME, "time_ps")} | {"distance": pa.array(distance, pa.float64())})
+        row = pa.array(kept, pa.int64())
+        yield pa.record_batch({name: batch[name].take(row) for name in (*FRAME, "time_ps")} | {"distance": pa.array(distance, pa.float64())})
 
     return snaps.where(has_group(LIGAND)).join(pockets, SYS).mapInArrow(
         per_row(measure, ("atom_id", "mass", "box", "ligand", "pocket", *XYZ)),
