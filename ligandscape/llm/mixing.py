@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ligandscape.llm.text import SPACES, word_count
+from ligandscape.llm.text import SPACES, word_count, written
 from ligandscape.session import work_dir
 
 #: Rows of one source whose running total is computed in one task.
@@ -59,13 +59,14 @@ def fair_schedule(
     budget: float = 1.5,
     most_repeats: int = 2,
     seed: int = 17,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document with the share of it that the mix takes.
 
     Needs ``id_column``, ``source`` and ``text``. Returns the id, ``source``,
     ``size`` (words), ``source_size``, ``target``, ``taken`` (words taken,
     repeats counted) and ``finish_time`` (virtual time at which its first copy
-    has been served; null for an empty source). Null and empty texts have size
+    has been served; null for an empty source), and the columns named in ``keep``. Null and empty texts have size
     0. Repeated rows and ids are separate documents. Order depends on the id
     and the seed alone, so reruns agree.
 
@@ -75,7 +76,7 @@ def fair_schedule(
     work_dir(docs.sparkSession)
     at = F.shiftrightunsigned(F.xxhash64(F.col(id_column).cast("string"), F.lit(seed)), 11) / F.lit(float(1 << 53))
     sizes = docs.select(
-        F.col(id_column), F.col("source"), word_count(F.col("text")).alias("size"), at.alias("_at")
+        F.col(id_column), *keep, F.col("source"), word_count(F.col("text")).alias("size"), at.alias("_at")
     ).checkpoint()
     totals = source_targets(
         sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows")),
@@ -103,7 +104,7 @@ def fair_schedule(
         .join(slices.alias("s"), same_source("p", "s") & (F.col("p._slice") == F.col("s._slice")))
         .select("p.*", start.alias("_start"))
         .select(
-            id_column, "source", "size", "source_size", "target",
+            id_column, *keep, "source", "size", "source_size", "target",
             sum((served(copy) for copy in range(1, most_repeats)), served(0)).alias("taken"),
             F.try_divide(F.col("_start") + F.col("size"), F.col("target")).alias("finish_time"),
         )
@@ -123,18 +124,20 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     A document taken twice gives two rows. The document during which a source
     reaches its target is cut after the words still due. Rows are written out
     by finish time over the whole mix. Documents without words are left out.
-    Ids must be unique.
+    Every row counts as a document of its own, also where ids are null or repeated:
+    the rows are numbered and written first, and the numbers tell them apart.
     """
+    docs = written(docs.withColumn("_row", F.monotonically_increasing_id()))
     copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    served = fair_schedule(docs, **options).where("taken > 0").withColumn("copy", F.explode(copies)).select(
-        F.col("doc_id").alias("_id"), "copy",
+    served = fair_schedule(docs, keep=("_row",), **options).where("taken > 0").withColumn("copy", F.explode(copies)).select(
+        "_row", "copy",
         F.struct("size", F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).alias("due")).alias("_mix"),
         (F.col("finish_time") + (F.col("copy") - 1) * F.col("source_size") / F.col("target")).alias("finish_time"),
     )
     pieces = F.regexp_extract_all("text", F.lit(SPACES.replace("+", "*") + SPACES.replace("[", "[^")), F.lit(0))
     cut = F.array_join(F.slice(pieces, 1, F.col("_mix.due").cast("int")), "")
     return (
-        docs.drop("copy", "finish_time").join(served, F.col("doc_id").eqNullSafe(F.col("_id")))
+        docs.drop("copy", "finish_time").join(served, "_row")
         .withColumn("text", F.when(F.col("_mix.due") >= F.col("_mix.size"), F.col("text")).otherwise(cut))
-        .drop("_id", "_mix").orderBy("finish_time", "doc_id", "copy")
+        .drop("_row", "_mix").orderBy("finish_time", "doc_id", "copy")
     )
