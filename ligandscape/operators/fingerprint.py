@@ -29,7 +29,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ligandscape.operators.contacts import (
-    LIGAND, PROTEIN, ROLES, _bonds, _degrees, _images, _is, _joined, _named, close_pairs, donor_hydrogens, donor_lists,
+    LIGAND,
+    PROTEIN,
+    ROLES,
+    bonded_hydrogens,
+    close_pairs,
+    degrees_between,
+    donor_hydrogens,
+    donor_lists,
+    has_flag,
+    joined_results,
+    result_rows,
 )
 from ligandscape.operators.snapshots import FRAME, SYS, XYZ, per_row
 from ligandscape.session import ship_package
@@ -86,19 +96,19 @@ def ring_geometry(atom: np.ndarray, place: np.ndarray, residue: np.ndarray, ring
 
 def _plane_angle(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     """Angle between two lines, 0 to 90 degrees; NaN where a ring has no normal."""
-    angle = _degrees(u, v)
+    angle = degrees_between(u, v)
     return np.minimum(angle, 180 - angle)
 
 
 def _atom_contacts(atom, flags, box, place, radii, donors, hydrogens) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Type, ligand atoms and protein atoms (as places in the frame) of all contacts between single atoms."""
-    lig, prot = (np.flatnonzero(_is(flags, g)) for g in (LIGAND, PROTEIN))
+    lig, prot = (np.flatnonzero(has_flag(flags, g)) for g in (LIGAND, PROTEIN))
     if not len(lig) or not len(prot):
         return
     widest = max(HYDROPHOBIC_DISTANCE, IONIC_DISTANCE, HBOND_DISTANCE, radii[lig].max() + radii[prot].max())
     i, j, away = close_pairs(place[lig], place[prot], box, widest)
     i, j, distance = lig[i], prot[j], np.sqrt((away**2).sum(1))
-    role = lambda name, at: _is(flags[at], ROLES[name])
+    role = lambda name, at: has_flag(flags[at], ROLES[name])
     for name, held in {
         "VdWContact": distance <= radii[i] + radii[j],
         "Hydrophobic": role("hydrophobic", i) & role("hydrophobic", j) & (distance <= HYDROPHOBIC_DISTANCE),
@@ -109,21 +119,21 @@ def _atom_contacts(atom, flags, box, place, radii, donors, hydrogens) -> Iterato
     near = distance <= HBOND_DISTANCE
     for name, donor, acceptor, vector in (("HBDonor", i, j, away), ("HBAcceptor", j, i, -away)):
         held = near & role("acceptor", acceptor)
-        pair, _, to_hydrogen = _bonds(atom, place, box, donor[held], acceptor[held], vector[held], donors, hydrogens)
-        straight = _degrees(-to_hydrogen, vector[held][pair] - to_hydrogen) >= HBOND_MIN_ANGLE
+        pair, _, to_hydrogen = bonded_hydrogens(atom, place, box, donor[held], acceptor[held], vector[held], donors, hydrogens)
+        straight = degrees_between(-to_hydrogen, vector[held][pair] - to_hydrogen) >= HBOND_MIN_ANGLE
         yield name, i[held][pair[straight]], j[held][pair[straight]]
 
 
 def _ring_contacts(flags, box, place, first, centers, normals) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """The same for contacts of aromatic rings; a ring is named by its first atom."""
-    lig, prot = (np.flatnonzero(_is(flags[first], g)) for g in (LIGAND, PROTEIN))
+    lig, prot = (np.flatnonzero(has_flag(flags[first], g)) for g in (LIGAND, PROTEIN))
     i, j, away = close_pairs(centers[lig], centers[prot], box, max(STACK_PARALLEL[0], STACK_T_SHAPED[0]))
     distance, plane = np.sqrt((away**2).sum(1)), _plane_angle(normals[lig[i]], normals[prot[j]])
     stacked = (distance <= STACK_PARALLEL[0]) & (plane <= STACK_PARALLEL[1])
     stacked |= (distance <= STACK_T_SHAPED[0]) & (plane >= STACK_T_SHAPED[1]) & (plane <= STACK_T_SHAPED[2])
     yield "PiStacking", first[lig[i[stacked]]], first[prot[j[stacked]]]
     for side, rings in ((LIGAND, prot), (PROTEIN, lig)):
-        cations = np.flatnonzero(_is(flags, side) & _is(flags, ROLES["cation"]))
+        cations = np.flatnonzero(has_flag(flags, side) & has_flag(flags, ROLES["cation"]))
         i, j, away = close_pairs(place[cations], centers[rings], box, CATION_PI_DISTANCE)
         above = _plane_angle(away, normals[rings[j]]) <= CATION_PI_ANGLE
         cation, ring = cations[i[above]], first[rings[j[above]]]
@@ -148,8 +158,8 @@ def interaction_fingerprint(snaps: DataFrame, atoms: DataFrame, bonds: DataFrame
             ]
             for name, i, j in contacts:
                 found.append((np.full(len(i), k), atom[i], atom[j], np.full(len(i), TYPES.index(name), np.int32)))
-        row, a, b, kind = _joined(found, (int, np.int32, np.int32, np.int32))
-        yield _named(batch, row, atom_a=a, atom_b=b, kind=kind)
+        row, a, b, kind = joined_results(found, (int, np.int32, np.int32, np.int32))
+        yield result_rows(batch, row, atom_a=a, atom_b=b, kind=kind)
 
     names = ("atom_id", "flags", "box", "known", "radii", "ring_residues", "rings", "ring_atoms", "donors", "hydrogens", *XYZ)
     contacts = snaps.join(topology_lists(atoms, bonds), SYS).mapInArrow(

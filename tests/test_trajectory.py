@@ -10,7 +10,6 @@ import pytest
 
 import campaign
 from campaign import BOXES, CUT_FRAME, FRAMES, GROUPS, LIGAND, PROTEIN, nearest
-from ligandscape import config
 from ligandscape.operators import snapshots
 from ligandscape.plans import structure
 from ligandscape.streaming.jobs import streaming_hbond_counts
