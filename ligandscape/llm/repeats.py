@@ -5,6 +5,7 @@ it with the smallest hash. Equal passages have equal anchors, so only passages w
 several documents can repeat. They are cut out and brought together at the first document that has the
 anchor, or at the anchor itself where more than ``FEW`` documents have it, equal pieces once. The suffix array
 of the pieces of such a group puts equal passages side by side.
+Only stretches that repeat by their hashes go into it.
 Groups of more than ``GROUP_BYTES`` are split by their passages instead, so that no task has to hold them.
 """
 
@@ -20,14 +21,14 @@ from pyspark.sql import types as T
 
 from ligandscape.llm.buffers import mixed, slices, text_bytes
 from ligandscape.llm.suffixes import suffix_array
-from ligandscape.llm.text import written
+from ligandscape.llm.text import Steps, written
 from ligandscape.session import ship_package
 
 ANCHOR = 20
 FEW = 64
 #: Bytes of different pieces in a group that one suffix array may hold.
-GROUP_BYTES = 1 << 17
-_BATCH_BYTES = 1 << 14
+GROUP_BYTES = 1 << 19
+_BATCH_BYTES = 1 << 16
 _BASE = 0x5851F42D4C957F2D
 #: Stands for a null id: later than all others.
 _LAST = (1 << 63) - 1
@@ -156,22 +157,79 @@ def earliest_passages(pieces: list[bytes], docs: np.ndarray, length: int) -> lis
     return runs
 
 
+def _window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` bytes in ``data``."""
+    hashes, width, done, rest = data.astype(np.uint64) + np.uint64(1), 1, None, length
+    while rest:
+        if rest & width:
+            if done is None:
+                done, covered = hashes, width
+            else:
+                tail = hashes[covered:]
+                done, covered = done[: len(tail)] * np.uint64(pow(_BASE, width, 1 << 64)) + tail, covered + width
+            rest -= width
+        hashes = hashes[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + hashes[width:]
+        width *= 2
+    return mixed(done[: len(data) - length + 1])
+
+
+def repeated_stretches(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece, first and last start of all stretches whose passages may occur more than once in ``pieces``.
+
+    Passages are told apart by hashes here, so a stretch may hold a few that occur once, but none that repeats is missing.
+    """
+    sizes = np.array([len(p) for p in pieces])
+    begin = np.cumsum(sizes) - sizes
+    hashes = _window_hashes(np.frombuffer(b"".join(pieces), np.uint8), length)
+    piece = np.repeat(np.arange(len(pieces)), sizes)[: len(hashes)]
+    starts = np.flatnonzero(np.arange(len(hashes)) - begin[piece] + length <= sizes[piece])
+    order = np.argsort(hashes[starts])
+    in_order = hashes[starts][order]
+    equal = in_order[1:] == in_order[:-1]
+    twice = np.zeros(len(starts), bool)
+    twice[order] = np.append(equal, False) | np.concatenate([[False], equal])
+    starts = starts[twice]
+    opens = np.diff(starts, prepend=-2) > 1
+    first, last = starts[opens], starts[np.append(opens[1:], True)[: len(starts)]]
+    owner = piece[first]
+    return owner, first - begin[owner], last - begin[owner]
+
+
+def _group_runs(pieces: list[bytes], docs: np.ndarray, length: int) -> list[list[tuple[int, int, int]]]:
+    """Runs (first start, last start, smallest document) for every piece of some whole groups: the piece itself, then what others have too.
+
+    The suffix array is built of the stretches that may repeat, equal ones once.
+    """
+    runs = [[(0, len(p) - length, d)] for p, d in zip(pieces, docs.tolist(), strict=True)]
+    places: dict[bytes, list[tuple[int, int]]] = {}
+    for k, a, b in zip(*(x.tolist() for x in repeated_stretches(pieces, length)), strict=True):
+        places.setdefault(pieces[k][a : b + length], []).append((k, a))
+    stretches = list(places)
+    earliest = np.array([min(runs[k][0][2] for k, _ in places[s]) for s in stretches], np.int64)
+    if stretches:
+        for stretch, found in zip(stretches, earliest_passages(stretches, earliest, length), strict=True):
+            for k, a in places[stretch]:
+                runs[k] += [(a + f, a + l, m) for f, l, m in found if m < runs[k][0][2]]
+    return runs
+
+
 def _by_suffix_arrays(groups: DataFrame, length: int) -> DataFrame:
     """hub, mark and runs of all pieces of ``groups`` (hub, members: doc, mark and piece)."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = batch["members"]
-            hubs = batch["hub"].take(pa.array(np.repeat(np.arange(batch.num_rows), members.value_lengths().to_numpy())))
+            sizes = members.value_lengths().to_numpy()
+            hubs = batch["hub"].take(pa.array(np.repeat(np.arange(batch.num_rows), sizes)))
             flat = members.flatten()
             pieces, docs = flat.field("piece").to_pylist(), flat.field("doc").to_numpy()
-            ends = np.cumsum(members.value_lengths().to_numpy())
-            runs, low, held = [], 0, 0
-            for end in ends.tolist():
-                held += sum(map(len, pieces[end - 1 : end]))
-                if held >= _BATCH_BYTES or end == ends[-1] or end - low > 100:
-                    runs += earliest_passages(pieces[low:end], docs[low:end], length)
-                    low, held = end, 0
+            ends = np.cumsum(sizes)
+            held = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])[ends]
+            runs, low, before = [], 0, 0
+            for end, total in zip(ends.tolist(), held.tolist(), strict=True):
+                if total - before >= _BATCH_BYTES or end == len(pieces):
+                    runs += _group_runs(pieces[low:end], docs[low:end], length)
+                    low, before = end, total
             kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("earliest", pa.int64())]))
             runs = [[{"first": a, "last": b, "earliest": m} for a, b, m in r] for r in runs]
             yield pa.record_batch([hubs, flat.field("mark"), pa.array(runs, kind)], ["hub", "mark", "runs"])
@@ -193,16 +251,24 @@ def _by_passages(pieces: DataFrame, length: int) -> DataFrame:
 
 def _repeats(texts: DataFrame, length: int) -> DataFrame:
     """doc, version and repeats: runs (first, last) of starts of passages that a smaller document has too."""
-    shared = _shared_anchors(texts, length).transform(written)
-    pieces = _pieces(texts.join(shared, "doc"), length).withColumn("mark", F.unhex(F.md5("piece"))).transform(written)
-    distinct = pieces.groupBy("hub", "mark").agg(F.min("doc").alias("doc"), F.first("piece").alias("piece")).transform(written)
+    with Steps(texts.sparkSession) as steps:
+        return written(_found_repeats(texts, length, steps))
+
+
+def _found_repeats(texts: DataFrame, length: int, steps: Steps) -> DataFrame:
+    shared = steps.write(_shared_anchors(texts, length))
+    pieces = steps.write(_pieces(texts.join(shared, "doc"), length).withColumn("mark", F.unhex(F.md5("piece"))))
+    steps.remove(shared)
+    distinct = steps.write(pieces.groupBy("hub", "mark").agg(F.min("doc").alias("doc"), F.first("piece").alias("piece")))
+    places = steps.write(pieces.drop("piece"))
+    steps.remove(pieces)
     large = distinct.groupBy("hub").agg(F.sum(F.length("piece")).alias("size")).where(F.col("size") > GROUP_BYTES).select("hub")
     groups = distinct.join(large, "hub", "left_anti").groupBy("hub").agg(F.collect_list(F.struct("doc", "mark", "piece")).alias("members"))
     runs = _by_suffix_arrays(groups, length).unionByName(_by_passages(distinct.join(large, "hub", "left_semi"), length))
     late = F.filter("runs", lambda r: r["earliest"] < F.col("doc"))
     shifted = F.transform(late, lambda r: F.struct((r["first"] + F.col("start")).alias("first"), (r["last"] + F.col("start")).alias("last")))
-    found = pieces.drop("piece").join(runs, ["hub", "mark"]).select("doc", "version", shifted.alias("r")).where("size(r) > 0")
-    return found.groupBy("doc", "version").agg(F.flatten(F.collect_list("r")).alias("repeats")).transform(written)
+    found = places.join(runs, ["hub", "mark"]).select("doc", "version", shifted.alias("r")).where("size(r) > 0")
+    return found.groupBy("doc", "version").agg(F.flatten(F.collect_list("r")).alias("repeats"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id") -> DataFrame:

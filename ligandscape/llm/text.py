@@ -33,14 +33,44 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """``rows`` as a compressed table in the shared work folder, which cuts their lineage and frees their shuffles."""
-    path = f"{work_dir(rows.sparkSession)}/{uuid4().hex}"
+def _write(rows: DataFrame, path: str) -> DataFrame:
     with _shuffles_freed(rows.sparkSession):
         rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` as a compressed table in the shared work folder, which cuts their lineage and frees their shuffles."""
+    return _write(rows, f"{work_dir(rows.sparkSession)}/{uuid4().hex}")
+
+
+class Steps:
+    """Tables between the steps of one job, deleted when no later step reads them, at the latest where the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.remove(*self._paths)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as a table of this job."""
+        path = f"{work_dir(self._spark)}/{uuid4().hex}"
+        table = _write(rows, path)
+        self._paths[table] = path
+        return table
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Delete tables that ``write`` made."""
+        for table in tables:
+            path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """``rows`` from a reliable checkpoint, with their shuffles freed; for rows that hold large values."""
     work_dir(rows.sparkSession)
