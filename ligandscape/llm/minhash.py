@@ -72,7 +72,7 @@ def similarity(differing):
 
 
 def _described(docs: DataFrame, size: int) -> DataFrame:
-    """id, n, set_key (of the whole set), bands and bits of every document."""
+    """id, version, n, set_key (of the whole set), bands and bits of every document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(BANDS, dtype=np.uint64) << np.uint64(32)
@@ -94,11 +94,11 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
                 bits.append(np.packbits(planes, axis=1).view(np.int64).ravel())
             longs = pa.list_(pa.int64())
             yield pa.record_batch(
-                [batch["id"], pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, longs), pa.array(bits, longs)],
-                ["id", "n", "set_key", "bands", "bits"],
+                [batch["id"], batch["version"], pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, longs), pa.array(bits, longs)],
+                ["id", "version", "n", "set_key", "bands", "bits"],
             )
 
-    return docs.mapInArrow(describe, "id long, n long, set_key binary, bands array<long>, bits array<long>")
+    return docs.mapInArrow(describe, "id long, version long, n long, set_key binary, bands array<long>, bits array<long>")
 
 
 def _by_blocks(members: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -171,54 +171,66 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     return _by_blocks(members, compare, "a long, b long").distinct()
 
 
-def _full_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """id and s, the shingle set, of the given ids."""
+def _full_sets(texts: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """node and s, the shingle set, of ``classes`` (node, and id and version of a text that has the set)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 found = [s.view(np.int64) for s in shingle_sets(part["text"], size)]
-                yield pa.record_batch([part["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "s"])
+                yield pa.record_batch([part["node"], pa.array(found, pa.list_(pa.int64()))], ["node", "s"])
 
-    return texts.join(ids, "id", "left_semi").mapInArrow(sets, "id long, s array<long>").dropDuplicates(["id"])
+    return texts.join(classes, ["id", "version"]).select("node", "text").mapInArrow(sets, "node long, s array<long>").dropDuplicates(["node"])
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
-    """``id_column``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
+def _grouped(docs: DataFrame, size: int, percent: int, id_column: str) -> DataFrame:
+    """id, version (a hash of the text), n and component_id of every row of ``docs``.
 
-    Documents are linked where their sets of ``size``-word shingles have a Jaccard
-    similarity of at least ``percent`` percent. ``component_id`` is the smallest id
-    reachable over links; the document that has it is ``kept``. Null, empty and blank texts have no
-    shingles and no links. Rows that repeat an id count as copies where their texts agree. Ids are whole
-    numbers; rows with a null id stay alone, with a null component, and are kept.
+    Classes of equal sets are numbered, since texts that share an id may belong to different ones.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), "text")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64("text").alias("version"), "text")
     every = _described(texts, size).transform(checkpointed)
     classes = every.where("n > 0 and id is not null").groupBy("set_key").agg(
-        F.min("id").alias("class"), F.first("bands").alias("bands"), F.first("bits").alias("bits")).transform(checkpointed)
-    placed = classes.select(F.explode("bands").alias("key"), F.col("class").alias("id"))
+        F.min(F.struct("id", "version")).alias("first"), F.first("bands").alias("bands"), F.first("bits").alias("bits")
+    ).select("set_key", "first.id", "first.version", "bands", "bits", F.monotonically_increasing_id().alias("node")).transform(checkpointed)
+    placed = classes.select(F.explode("bands").alias("key"), F.col("node").alias("id"))
     hubs = placed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    bits = classes.select(F.col("class").alias("id"), "bits")
+    bits = classes.select(F.col("node").alias("id"), "bits")
     members = placed.join(hubs.select("key", "hub"), "key").select("hub", "id").distinct().join(bits, "id")
     near = _promising(members, percent).transform(checkpointed)
-    full = _full_sets(texts, near.select("id").distinct(), size)
-    final = connected_components(_links(near.join(full, "id"), percent))
-    own = classes.select("set_key", "class").join(final.withColumnRenamed("id", "class"), "class", "left").select(
-        "set_key", F.coalesce("component", "class").alias("component_id"))
-    result = every.select("id", "n", F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("set_key")).alias("set_key")).join(own, "set_key", "left")
-    component = F.coalesce("component_id", "id")
-    return result.select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
+    compared = classes.select("node", "id", "version").join(near.select(F.col("id").alias("node")).distinct(), "node")
+    full = _full_sets(texts, compared, size).withColumnRenamed("node", "id")
+    linked = connected_components(_links(near.join(full, "id"), percent)).withColumnRenamed("id", "node")
+    linked = classes.select("node", "id").join(linked, "node")
+    lowest = linked.groupBy("component").agg(F.min("id").alias("lowest"))
+    own = classes.select("set_key", "node", "id").join(linked.join(lowest, "component").select("node", "lowest"), "node", "left").select(
+        "set_key", F.coalesce("lowest", "id").alias("component_id"))
+    result = every.select("id", "version", "n", F.when((F.col("n") > 0) & F.col("id").isNotNull(), F.col("set_key")).alias("set_key"))
+    return result.join(own, "set_key", "left").select("id", "version", "n", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
+    """``id_column``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
+
+    Documents are linked where their sets of ``size``-word shingles have a Jaccard
+    similarity of at least ``percent`` percent. ``component_id`` is the smallest id
+    reachable over links; the document that has it is ``kept``. Null, empty and blank texts have no
+    shingles and no links. Rows that repeat an id are told apart by their texts, each with its own links. Ids are whole
+    numbers; rows with a null id stay alone, with a null component, and are kept.
+    """
+    return _grouped(docs, size, percent, id_column).select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id", F.col("component_id").eqNullSafe(F.col("id")).alias("kept")
     )
 
 
-def deduplicate(docs: DataFrame, **options) -> DataFrame:
+def deduplicate(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near copies: of every group the document with the smallest ``doc_id`` stays.
 
-    Of rows that repeat both id and text one stays; rows with a null id all stay.
+    Of rows that repeat both id and text one stays; different texts that share the smallest id of their group all stay, and so do rows with a null id.
     """
-    kept = near_duplicates(docs, **options).where("kept and doc_id is not null").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = _grouped(docs, size, percent, "doc_id").where("component_id = id").select("id", "version").distinct()
+    same = (F.col("doc_id").cast("long") == kept["id"]) & (F.xxhash64("text") == kept["version"])
+    one = docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
     return one.unionByName(docs.where("doc_id is null"))

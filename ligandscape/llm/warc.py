@@ -184,7 +184,7 @@ def archived_pages(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     Of equal payloads of at least ``least_bytes`` the smallest page_id is stored
     and the others revisit it; shorter payloads are always stored. Null html is
     an empty payload. A null page_id comes after all others; rows that repeat the
-    smallest page_id are all stored. The archive stays in the session's work folder.
+    smallest page_id are all stored, and a revisit takes its size from the one with its payload. The archive stays in the session's work folder.
     """
     spark = pages.sparkSession
     path = f"{work_dir(spark).rstrip('/')}/warc-{uuid.uuid4().hex}"
@@ -210,8 +210,7 @@ def archived_pages(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
         .otherwise(F.replace("payload_digest", F.lit("sha256:"), F.lit(""))).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"),
     ).checkpoint()
-    stored = back.where("record_type = 'response'").groupBy("page_id").agg(F.max("payload_bytes").alias("bytes"))
-    stored = stored.select(F.col("page_id").alias("stored_id"), "bytes")
-    revisits = back.where("record_type = 'revisit'").join(stored, F.col("refers_to") == F.col("stored_id"), "left").select(
+    stored = back.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.max("payload_bytes").alias("bytes"))
+    revisits = back.where("record_type = 'revisit'").join(stored, ["refers_to", "payload_digest"], "left").select(
         "page_id", F.col("bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
     return back.where("record_type = 'response'").unionByName(revisits)

@@ -56,6 +56,15 @@ def test_one_of_each_group_stays(spark):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    one, two = [" ".join(f"{c}{k}" for k in range(60)) for c in "pq"]
+    rows = [(5, one), (5, two), (2, one + " x"), (7, two + " x"), (8, one + " y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id, r.kept) for r in minhash.near_duplicates(docs).collect())
+    assert got == [(2, 2, True), (5, 2, False), (5, 5, True), (7, 5, False), (8, 2, False)]
+    assert sorted(minhash.deduplicate(docs).collect()) == [rows[2], rows[1]]
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(70)] + [(90, 80), (80, 80)], "a long, b long")
     got = dict(connected_components(links).collect())

@@ -23,6 +23,12 @@ def test_pages_come_back_with_repeats_as_revisits(spark):
     assert warc.archived_pages(pages.limit(0)).count() == 0
 
 
+def test_revisits_of_pages_that_share_an_id(spark):
+    rows = [(1, "u", "a" * 500), (1, "v", "b" * 200), (2, "w", "b" * 200), (3, "x", "a" * 500)]
+    got = warc.archived_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.refers_to) for r in got if r.record_type == "revisit") == [(2, 200, 1), (3, 500, 1)]
+
+
 def test_segments_join_in_order_and_gaps_are_reported(spark, tmp_path):
     body = bytes(range(256)) * 50
     pages = spark.createDataFrame([("urn:a", "u", body, "d", None), ("urn:b", "v", body[:40], "e", None)],
