@@ -51,7 +51,7 @@ def grams(data: np.ndarray) -> np.ndarray:
 class LeakIndex:
     """The q-grams of a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[str, str]], least_bytes: int = Q):
+    def __init__(self, items: list[tuple[str, str]], least_bytes: int = 1):
         self.names, self.texts, self.left_out = [], [], []
         short: dict[int, list[tuple[bytes, str]]] = defaultdict(list)
         for name, text in items:
@@ -174,13 +174,14 @@ class LeakIndex:
         return int(cost.min())
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 4 << 20, least_bytes: int = Q) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 4 << 20, least_bytes: int = 1) -> DataFrame:
     """``docs`` with ``leaks``, an array of (item_id string, edits int) for the benchmark items in each text.
 
     Letter case, punctuation and spacing don't count; of the rest, one edit for
     each 16 characters of the item may differ. Items too short for an edit, under 24 bytes,
     have to occur as whole words. Null and empty texts have no leaks. Null items are not searched, nor
-    are items with under ``least_bytes`` bytes of letters, digits and single spaces, which match by chance; a warning names them.
+    are items without letters and digits; a warning names them. Very short items match by chance: raise ``least_bytes``
+    to leave out those with fewer bytes of letters, digits and single spaces.
     Repeated items are reported once for each distinct id. The benchmark is a
     query set: it is searched in blocks of ``block_bytes`` of text, and each block is
     one pass over the documents.

@@ -295,16 +295,18 @@ def _altered(kind: str, value: str, turn: int) -> str:
     return value
 
 
-def fit_tagger(docs: DataFrame, most_documents: int = 500) -> Tagger:
+def fit_tagger(docs: DataFrame, most_documents: int = 500, most_stretches: int = 4) -> Tagger:
     """A tagger from at most ``most_documents`` documents with digits or @, chosen by hash of the id.
 
+    Each gives its first ``most_stretches`` stretches of text around digits and @, so that long documents don't outweigh the others.
+
     Labels are the pattern spans around the digits and @ of these documents. Of each kind, every third that
     stands alone is altered as in ``_altered``, so that the tagger learns the surroundings and the make-up
     beyond the patterns. Stretches that have (at) already are left out, as the patterns can't label them.
     """
     near = F.regexp_extract_all("text", F.lit(r"(?s).{0,30}[0-9@].{0,60}"), F.lit(0))
     mark = F.xxhash64(F.col("doc_id").cast("string"), F.lit(9))
-    rows = docs.where(F.col("text").rlike("[0-9]{2}|@")).select(mark.alias("m"), F.slice(near, 1, 4).alias("near"))
+    rows = docs.where(F.col("text").rlike("[0-9]{2}|@")).select(mark.alias("m"), F.slice(near, 1, most_stretches).alias("near"))
     texts, spans, seen = [], [], Counter()
     for row in rows.orderBy("m", "near").limit(most_documents).collect():
         for text in row.near:

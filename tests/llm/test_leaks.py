@@ -1,4 +1,4 @@
-"""The leak search against edit distance by brute force, on invented items."""
+"""The leak search on invented items, planted with edits."""
 
 from __future__ import annotations
 
@@ -28,7 +28,9 @@ def test_edited_items_are_found_and_prose_is_not(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, leaks string")
     benchmark = spark.createDataFrame([*enumerate(items), (98, None), (99, "ab"), (0, items[0])], "item_id long, text string")
     for size in (4 << 20, 2_000):
-        got = {r.doc_id: {x.item_id for x in r.leaks} for r in leaks.find_leaks(docs, benchmark, size).collect()}
+        with pytest.warns(UserWarning, match="under 8 bytes are not searched: 99$"):
+            found = leaks.find_leaks(docs, benchmark, size, least_bytes=8)
+        got = {r.doc_id: {x.item_id for x in r.leaks} for r in found.collect()}
         assert all(k in got[i] for i, k in truth.items())
         assert got[902] == {"0"} and not any(got[i] for i in got if i not in truth and i != 902)
     assert leaks.document_leaks(docs, benchmark.limit(0)).where("kept").count() == len(rows)
@@ -43,9 +45,9 @@ def test_short_items_are_found_as_whole_words(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
     with pytest.warns(UserWarning, match="2 benchmark items under 8 bytes are not searched: [46], [46]$"):
-        found = leaks.find_leaks(docs, benchmark)
+        found = leaks.find_leaks(docs, benchmark, least_bytes=8)
     got = {r.doc_id: {(x.item_id, x.edits) for x in r.leaks} for r in found.collect()}
     assert {k: v for k, v in got.items() if v} == {0: {("1", 0), ("5", 0)}, 1: {("2", 0)}, 3: {("3", 1)}}
     with pytest.warns(UserWarning, match="1 benchmark items"):
-        found = leaks.find_leaks(docs, benchmark, least_bytes=1)
+        found = leaks.find_leaks(docs, benchmark)
     assert [r.doc_id for r in found.where("leaks.item_id = array('4')").collect()] == [4]
