@@ -15,8 +15,8 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string array and the n + 1 offsets of its texts; null texts are empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """All bytes of a string or binary array and the n + 1 offsets of its texts; null texts are empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if data is None or not len(texts):

@@ -6,7 +6,7 @@ several documents can repeat. They are cut out and brought together at the first
 anchor, or at the anchor itself where more than ``FEW`` documents have it, equal pieces once. The suffix array
 of the pieces of such a group puts equal passages side by side.
 Only stretches that repeat by their hashes go into it.
-Groups of more than ``GROUP_BYTES`` are split by their passages instead, so that no task has to hold them.
+Groups of more than ``GROUP_BYTES`` are cut again at longer anchors, in the end at whole passages, so that no task has to hold them.
 """
 
 from __future__ import annotations
@@ -35,15 +35,15 @@ _LAST = (1 << 63) - 1
 _RUNS = "array<struct<first:int,last:int,earliest:long>>"
 
 
-def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every start of a passage in ``data`` the place of its anchor, and the hashes of all possible anchors."""
+def _anchors(data: np.ndarray, length: int, size: int = ANCHOR) -> tuple[np.ndarray, np.ndarray]:
+    """For every start of a passage in ``data`` the place of its anchor of ``size`` bytes, and the hashes of all possible anchors."""
     hashes, width = data.astype(np.uint64) + np.uint64(1), 1
     powers = {1: hashes}
-    while 2 * width <= ANCHOR:
+    while 2 * width <= size:
         hashes = hashes[:-width] * np.uint64(pow(_BASE, width, 1 << 64)) + hashes[width:]
         width *= 2
         powers[width] = hashes
-    rest = ANCHOR - width
+    rest = size - width
     while rest:
         part = 1 << (rest.bit_length() - 1)
         tail = powers[part][width:]
@@ -51,7 +51,7 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         width, rest = width + part, rest - part
     hashes = mixed(hashes)
     lowest = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
-    span, wanted = 1, length - ANCHOR + 1
+    span, wanted = 1, length - size + 1
     while span < wanted:
         step = min(span, wanted - span)
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -59,14 +59,14 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64), hashes
 
 
-def _anchor_runs(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _anchor_runs(texts: pa.Array, length: int, size: int = ANCHOR) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each text its bytes, and first start, last start and anchor hash of all runs of passages with one anchor."""
     data, offsets = text_bytes(texts)
     none = np.zeros(0, np.int64)
     for low, high in slices(offsets):
         part, at = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
         if len(part) >= length:
-            place, hashes = _anchors(part, length)
+            place, hashes = _anchors(part, length, size)
             cuts = np.flatnonzero(place[1:] != place[:-1]) + 1
         for begin, end in zip(at[:-1], at[1:], strict=True):
             if end - begin < length:
@@ -237,16 +237,57 @@ def _by_suffix_arrays(groups: DataFrame, length: int) -> DataFrame:
     return groups.mapInArrow(search, f"hub long, mark binary, runs {_RUNS}")
 
 
-def _by_passages(pieces: DataFrame, length: int) -> DataFrame:
-    """The same for pieces (hub, doc, mark, piece) of groups of any size: their passages are grouped over the cluster."""
-    starts = F.sequence(F.lit(0), F.length("piece") - length)
-    each = pieces.select("hub", "mark", "doc", F.explode(F.transform(starts, lambda s: F.struct(s.alias("s"), F.substring(F.col("piece"), s + 1, F.lit(length)).alias("passage")))).alias("p"))
-    each = each.select("hub", "mark", "doc", "p.s", "p.passage")
-    first = each.groupBy("passage").agg(F.min("doc").alias("earliest"), F.max("doc").alias("end")).where("earliest < end")
-    run = F.struct(F.col("s").alias("first"), F.col("s").alias("last"), "earliest")
-    found = each.join(first, "passage").where("earliest < doc").groupBy("hub", "mark").agg(F.collect_list(run).alias("runs"))
+def _cut_again(pieces: DataFrame, length: int, size: int) -> DataFrame:
+    """Parts of ``pieces`` (hub, mark, doc, piece) whose passages have one anchor of ``size`` bytes: whole, whole_mark, start, doc, hub, piece and mark."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, at = text_bytes(batch["piece"])
+            for low, high in slices(at, _BATCH_BYTES):
+                rows, starts, hubs, parts = [], [], [], []
+                for row, (piece, first, last, keys) in enumerate(_anchor_runs(batch["piece"].slice(low, high - low), length, size), low):
+                    raw = piece.tobytes()
+                    parts += [raw[b:e] for b, e in zip(first.tolist(), (last + length).tolist(), strict=True)]
+                    rows.append(np.full(len(first), row))
+                    starts.append(first)
+                    hubs.append(keys)
+                rows = pa.array(np.concatenate(rows))
+                yield pa.record_batch(
+                    [batch["hub"].take(rows), batch["mark"].take(rows), pa.array(np.concatenate(starts).astype(np.int32)), batch["doc"].take(rows),
+                     pa.array(np.concatenate(hubs)), pa.array(parts, pa.binary())],
+                    ["whole", "whole_mark", "start", "doc", "hub", "piece"])
+
+    parts = pieces.select("hub", "mark", "doc", "piece").mapInArrow(cut, "whole long, whole_mark binary, start int, doc long, hub long, piece binary")
+    return parts.withColumn("mark", F.unhex(F.md5("piece")))
+
+
+def _different(pieces: DataFrame) -> DataFrame:
+    """Equal pieces of a group once, with the smallest document that has them."""
+    return pieces.groupBy("hub", "mark").agg(F.min("doc").alias("doc"), F.first("piece").alias("piece"))
+
+
+def _runs(pieces: DataFrame, length: int, steps: Steps, sizes: tuple[int, ...]) -> DataFrame:
+    """hub, mark and runs of different pieces; groups that are too large are cut again at anchors of the first of ``sizes``, and so on.
+
+    An anchor as long as a passage leaves a single piece in each group, so the last cut has no large groups.
+    """
+    collected = lambda rows: rows.groupBy("hub").agg(F.collect_list(F.struct("doc", "mark", "piece")).alias("members"))
+    if not sizes:
+        return _by_suffix_arrays(collected(pieces), length)
+    large = steps.write(pieces.groupBy("hub").agg(F.sum(F.length("piece")).alias("size")).where(F.col("size") > GROUP_BYTES).select("hub"))
+    if large.isEmpty():
+        return _by_suffix_arrays(collected(pieces), length)
+    small = _by_suffix_arrays(collected(pieces.join(large, "hub", "left_anti")), length)
+    whole = pieces.join(large, "hub", "left_semi")
+    parts = steps.write(_cut_again(whole, length, sizes[0]))
+    found = _runs(steps.write(_different(parts)), length, steps, sizes[1:])
+    earlier = F.filter("runs", lambda r: r["earliest"] < F.col("doc"))
+    shifted = F.transform(earlier, lambda r: F.struct(*[(r[n] + F.col("start")).alias(n) for n in ("first", "last")], r["earliest"].alias("earliest")))
+    found = parts.drop("piece").join(found, ["hub", "mark"]).select(F.col("whole").alias("hub"), F.col("whole_mark").alias("mark"), shifted.alias("r"))
+    found = found.where("size(r) > 0").groupBy("hub", "mark").agg(F.flatten(F.collect_list("r")).alias("runs"))
     own = F.array(F.struct(F.lit(0).alias("first"), (F.length("piece") - length).alias("last"), F.col("doc").alias("earliest")))
-    return pieces.join(found, ["hub", "mark"], "left").select("hub", "mark", F.concat(own, F.coalesce("runs", F.array().cast(_RUNS))).cast(_RUNS).alias("runs"))
+    runs = F.concat(own, F.coalesce("runs", F.array().cast(_RUNS))).cast(_RUNS)
+    return small.unionByName(whole.join(found, ["hub", "mark"], "left").select("hub", "mark", runs.alias("runs")))
 
 
 def _repeats(texts: DataFrame, length: int) -> DataFrame:
@@ -259,12 +300,10 @@ def _found_repeats(texts: DataFrame, length: int, steps: Steps) -> DataFrame:
     shared = steps.write(_shared_anchors(texts, length))
     pieces = steps.write(_pieces(texts.join(shared, "doc"), length).withColumn("mark", F.unhex(F.md5("piece"))))
     steps.remove(shared)
-    distinct = steps.write(pieces.groupBy("hub", "mark").agg(F.min("doc").alias("doc"), F.first("piece").alias("piece")))
+    distinct = steps.write(_different(pieces))
     places = steps.write(pieces.drop("piece"))
     steps.remove(pieces)
-    large = distinct.groupBy("hub").agg(F.sum(F.length("piece")).alias("size")).where(F.col("size") > GROUP_BYTES).select("hub")
-    groups = distinct.join(large, "hub", "left_anti").groupBy("hub").agg(F.collect_list(F.struct("doc", "mark", "piece")).alias("members"))
-    runs = _by_suffix_arrays(groups, length).unionByName(_by_passages(distinct.join(large, "hub", "left_semi"), length))
+    runs = _runs(distinct, length, steps, (ANCHOR, (ANCHOR + length) // 2, length))
     late = F.filter("runs", lambda r: r["earliest"] < F.col("doc"))
     shifted = F.transform(late, lambda r: F.struct((r["first"] + F.col("start")).alias("first"), (r["last"] + F.col("start")).alias("last")))
     found = places.join(runs, ["hub", "mark"]).select("doc", "version", shifted.alias("r")).where("size(r) > 0")

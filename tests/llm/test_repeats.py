@@ -68,5 +68,18 @@ def test_removed_bytes_equal_plain_search(spark, monkeypatch, group_bytes, few):
     assert sorted(got, key=str) == plainly_removed(rows)
 
 
+def test_large_group_is_split_where_passages_differ(spark):
+    """A made-up line in many documents, with other words around it, is compared in groups of bounded size, not once for each passage."""
+    rng = random.Random(3)
+    around = lambda: bytes(rng.choices(range(97, 123), k=30))
+    line = b"a line that all of them have in common"
+    pieces = [(1, bytes([k]), k, around() + line + around()) for k in range(40)]
+    parts = repeats._cut_again(spark.createDataFrame(pieces, "hub long, mark binary, doc long, piece binary"), 50, 20).collect()
+    passages = sum(len(piece) - 49 for *_, piece in pieces)
+    assert len(parts) < passages / 5
+    covered = {(r.doc, bytes(r.piece)[k : k + 50]) for r in parts for k in range(len(r.piece) - 49)}
+    assert covered == {(doc, piece[k : k + 50]) for *_, doc, piece in pieces for k in range(len(piece) - 49)}
+
+
 def test_empty_table(spark):
     assert repeats.repeat_digests(spark.createDataFrame([], "doc_id long, text string")).count() == 0
