@@ -10,7 +10,7 @@ import pytest
 from ligandscape.operators.energy import binding_energy
 from ligandscape.operators.landscape import free_energy
 from ligandscape.operators.occupancy import occupancy_report
-from ligandscape.operators.pca import covariance, principal_components, project
+from ligandscape.operators.pca import coordinate_sums, principal_components, project
 from ligandscape.operators.runs import consecutive_runs, running_totals
 
 
@@ -77,13 +77,14 @@ def test_free_energy_of_bin_counts(spark):
 
 
 def test_single_atom_pca(spark):
-    rows = [("T", "H", f, 1, 10.0 + f, 0.0, 0.0) for f in range(3)]
-    fitted = spark.createDataFrame(rows, "target string, hit string, frame int, atom_id int, x double, y double, z double")
-    ranks = spark.createDataFrame([("T", "H", 1, 0)], "target string, hit string, atom_id int, rank int")
-    modes = principal_components(covariance(fitted, ranks))
+    rows = [("T", "H", f, 0.0, [1], [10.0 + f], [0.0], [0.0]) for f in range(3)]
+    fitted = spark.createDataFrame(
+        rows, "target string, hit string, frame int, time_ps double, atom_id array<int>, x array<double>, y array<double>, z array<double>")
+    sums = coordinate_sums(fitted)
+    modes = principal_components(sums)
     top = modes.filter("pc = 1").collect()[0]
     assert abs(top.eigenvalue - 2.0 / 3.0) < 1e-12
-    proj = sorted((r.frame, r.pc1) for r in project(fitted, ranks, modes).collect())
+    proj = sorted((r.frame, r.pc1) for r in project(fitted, sums).collect())
     assert np.allclose([p for _, p in proj], [-1.0, 0.0, 1.0])
 
 
