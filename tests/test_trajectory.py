@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import campaign
@@ -229,3 +230,16 @@ def test_nearest_residue_distances_equal_numpy(spark, built):
                 key = hit, f, (n - 1) // 4
                 expected[key] = min(expected[key], *[np.linalg.norm(nearest(positions[hit][f][n] - positions[hit][f][m], BOXES[hit])) for m in LIGAND])
     assert got == pytest.approx({k: v for k, v in expected.items() if v <= 0.3}) and got
+
+
+def test_many_frames_in_one_batch_are_worked_on_in_small_parts():
+    frames = pa.record_batch({"x": pa.array([np.full(1_000, float(k)) for k in range(2_000)])})
+    seen = []
+
+    def sums(batch, rows):
+        seen.append(len(batch))
+        yield [float(x.sum()) for x, in rows]
+
+    got = [value for part in snapshots.per_row(sums, ("x",))(iter([frames])) for value in part]
+    assert got == [1_000.0 * k for k in range(2_000)]
+    assert max(seen) * 8_000 <= snapshots.PART_BYTES
