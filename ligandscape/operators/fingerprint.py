@@ -42,7 +42,7 @@ from ligandscape.operators.contacts import (
     result_rows,
 )
 from ligandscape.operators.snapshots import FRAME, SYS, XYZ, per_row
-from ligandscape.session import ship_package
+from ligandscape.session import ship_package, stored
 
 HBOND_DISTANCE = 0.35
 HBOND_MIN_ANGLE = 130.0
@@ -162,7 +162,7 @@ def interaction_fingerprint(snaps: DataFrame, atoms: DataFrame, bonds: DataFrame
         yield result_rows(batch, row, atom_a=a, atom_b=b, kind=kind)
 
     names = ("atom_id", "flags", "box", "known", "radii", "ring_residues", "rings", "ring_atoms", "donors", "hydrogens", *XYZ)
-    contacts = snaps.join(topology_lists(atoms, bonds), SYS).mapInArrow(
+    contacts = snaps.join(stored(topology_lists(atoms, bonds)), SYS).mapInArrow(
         per_row(search, names), "target string, hit string, frame int, atom_a int, atom_b int, kind int")
     label = F.concat("resname", F.col("resid").cast("string"))
     labels = atoms.dropDuplicates([*SYS, "atom_id"]).select(*SYS, "atom_id", label.alias("ligand"), F.concat_ws(".", label, "chain").alias("residue"))
