@@ -22,7 +22,7 @@ def trajectory_hbonds(coords: DataFrame, frames: DataFrame, atoms: DataFrame, bo
     members = with_roles(group_flags(docs, (config.GROUP_LIGAND, config.GROUP_PROTEIN)), atoms).join(hydrogens, [*SYS, "atom_id"], "left")
     polar = F.col("flags").bitwiseAND((1 << ROLES["acceptor"]) | (1 << ROLES["donor"])) > 0
     members = stored(members.where(polar | F.col("_hydrogen")).drop("_hydrogen"))
-    return hydrogen_bonds(snapshots(coords, frames, atoms, members, 2, whole="no"), donor_lists(links))
+    return hydrogen_bonds(snapshots(coords, frames, atoms, members, 2, whole="no"), stored(donor_lists(links)))
 
 
 def hbond_counts(bonds_per_frame: DataFrame, frame_list: DataFrame) -> DataFrame:
