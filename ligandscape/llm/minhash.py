@@ -231,6 +231,9 @@ def deduplicate(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     Of rows that repeat both id and text one stays; different texts that share the smallest id of their group all stay, and so do rows with a null id.
     """
     kept = _grouped(docs, size, percent, "doc_id").where("component_id = id").select("id", "version").distinct()
-    same = (F.col("doc_id").cast("long") == kept["id"]) & (F.xxhash64("text") == kept["version"])
-    one = docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # Joined and told apart by the same two columns, the texts are shuffled once.
+    keyed = docs.select(
+        "doc_id", "text", F.struct("*").dropFields("text").alias("own"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
+    one = keyed.join(kept, ["id", "version"], "left_semi").dropDuplicates(["id", "version", "doc_id", "text"]).select(
+        [F.col("text") if c == "text" else F.col("own")[c].alias(c) for c in docs.columns])
     return one.unionByName(docs.where("doc_id is null"))

@@ -69,3 +69,18 @@ def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(70)] + [(90, 80), (80, 80)], "a long, b long")
     got = dict(connected_components(links).collect())
     assert got == {i: 0 for i in range(71)} | {80: 80, 90: 80}
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (1, "a b c", "x"), (2, "d e f", "y")], "doc_id long, text string, source string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = minhash.deduplicate(docs)
+        kept.explain()
+        plan = capsys.readouterr().out
+        assert sorted(map(tuple, kept.collect())) == [(1, "a b c", "x"), (2, "d e f", "y")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" in plan
+    assert not re.search(r"hashpartitioning\([^)]*text#", plan)
