@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
+from ligandscape.operators import snapshots
 from ligandscape.operators.occupancy import interaction_occupancy
 from ligandscape.plans import sinks
+from ligandscape.session import stored
 from ligandscape.sources.tables import SCHEMAS, Campaign
 from ligandscape.streaming.jobs import streaming_occupancy
 
@@ -35,3 +39,19 @@ def test_landscape_values_are_written_as_they_are(spark, tmp_path):
     grid = spark.createDataFrame([("T", "H", 0, 0, 1234.5, -0.25, 1e-7)], "target string, hit string, ix int, iy int, pc1 double, pc2 double, g double")
     sinks.write_xyz(grid, str(tmp_path / "xyz"))
     assert [float(x) for x in spark.read.text(str(tmp_path / "xyz")).first()[0].split()] == [1234.5, -0.25, 1e-7]
+
+
+def test_tasks_get_long_trajectories_in_small_batches(spark):
+    atoms = spark.range(1000).selectExpr("'T' target", "'H' hit", "int(id) atom_id", "0 mol_id", "1D mass")
+    frames = spark.range(400).selectExpr("'T' target", "'H' hit", "int(id) frame", "double(id) time_ps", "array(9D, 0D, 0D, 0D, 9D, 0D, 0D, 0D, 9D) box")
+    coords = frames.select("target", "hit", "frame").join(atoms.select("atom_id")).selectExpr("*", "1D x", "2D y", "3D z")
+    snaps = snapshots.snapshots(coords, frames, atoms, whole="no")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": pa.array([len(batch)]), "bytes": pa.array([batch.nbytes])})
+
+    # Read back in one piece, the frames are far more than a task should get at a time.
+    found = stored(snaps).coalesce(1).mapInArrow(sizes, "rows long, bytes long").collect()
+    assert sum(r["rows"] for r in found) == 400
+    assert max(r["bytes"] for r in found) <= snapshots.PART_BYTES
