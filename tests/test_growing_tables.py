@@ -55,3 +55,26 @@ def test_tasks_get_long_trajectories_in_small_batches(spark):
     found = stored(snaps).coalesce(1).mapInArrow(sizes, "rows long, bytes long").collect()
     assert sum(r["rows"] for r in found) == 400
     assert max(r["bytes"] for r in found) <= snapshots.PART_BYTES
+
+
+def test_a_few_frames_are_found_without_a_shuffle(spark, capsys):
+    snaps = spark.range(10).selectExpr("'T' target", "'H' hit", "int(id) frame", "id place")
+    # The size of the result can't be told from that of what it is computed from.
+    chosen = spark.range(10_000_000).selectExpr("'T' target", "'H' hit", "int(id % 7) frame").groupBy("target", "hit").agg({"frame": "max"})
+    found = snapshots.at_frames(snaps, chosen.withColumnRenamed("max(frame)", "frame"))
+    found.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert [r["place"] for r in found.collect()] == [6]
+
+
+def test_frames_of_a_system_stay_together(spark):
+    atoms = spark.range(2).selectExpr("'T' target", "'H' hit", "int(id) atom_id", "0 mol_id", "1D mass")
+    frames = spark.range(1000).selectExpr("'T' target", "'H' hit", "int(id) frame", "double(id) time_ps", "array(9D, 0D, 0D, 0D, 9D, 0D, 0D, 0D, 9D) box")
+    coords = frames.select("target", "hit", "frame").join(atoms.select("atom_id")).selectExpr("*", "1D x", "2D y", "3D z")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        tasks = snapshots.snapshots(coords, frames, atoms, whole="no").selectExpr("spark_partition_id() task").distinct().count()
+    finally:
+        spark.conf.unset(setting)
+    assert tasks == 1
